@@ -45,7 +45,7 @@ def restaurant_reviews(review: DataFrame, business: DataFrame, review_columns: t
         shops = shops.where(F.col("city").isin(cities))
     cols = list(dict.fromkeys(["review_id", "business_id", *review_columns]))
     joined = review.select(*cols).join(shops, "business_id", "inner")
-    return joined.dropDuplicates(["review_id"])
+    return joined.distinct()
 
 
 def business_review_join(business: DataFrame, review: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def business_review_join(business: DataFrame, review: DataFrame) -> DataFrame:
     execution split the partitions of popular businesses.
     """
     biz = business.select("business_id", "name", "city", "categories").dropDuplicates(["business_id"])
-    rev = review.select("review_id", "business_id", "stars", "text").dropDuplicates(["review_id"])
+    rev = review.select("review_id", "business_id", "stars", "text").distinct()
     with_business = rev.join(biz, "business_id", "left")
     reviewed_ids = rev.select("business_id").distinct()
     lonely = (biz.join(reviewed_ids, "business_id", "left_anti")

@@ -2,9 +2,10 @@
 
 Cleaning is a chain of narrow column expressions (plus the stemming UDF), so it
 streams through the scan without shuffling text. Repeated reviews are removed
-after cleaning, on the shorter cleaned rows. After that dedup the corpus is
-hash-partitioned by ``review_id``, so per-review aggregates that follow
-(``groupBy(review_id, word)``) reuse that partitioning instead of shuffling.
+after cleaning, on the shorter cleaned rows. Rows with equal ``review_id`` are
+exact copies, so ``distinct()`` over the selected columns removes them; it runs
+as a hash aggregate, where a dedup on the id alone would keep the other
+columns with a slower sort-based ``first()``.
 """
 
 from __future__ import annotations
@@ -21,8 +22,7 @@ STOP_FREE = "stop_free"
 
 def tokenized(review: DataFrame) -> DataFrame:
     """``(review_id, tokens)``: lower-case ASCII letter runs of each distinct review."""
-    return (review.select("review_id", X.letter_tokens("text").alias("tokens"))
-            .dropDuplicates(["review_id"]))
+    return review.select("review_id", X.letter_tokens("text").alias("tokens")).distinct()
 
 
 def stop_free(review: DataFrame, stop_words: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
@@ -34,7 +34,7 @@ def stop_free(review: DataFrame, stop_words: list[str], keep: tuple[str, ...] =
 
 def without_stop_words(review: DataFrame, stop_words: list[str]) -> DataFrame:
     """``(review_id, tokens)``: letter tokens of each distinct review minus stop words."""
-    return stop_free(review, stop_words).dropDuplicates(["review_id"])
+    return stop_free(review, stop_words).distinct()
 
 
 def clean_text(df: DataFrame, text_col: str, stop_words: list[str], out_col: str = "clean_text") -> DataFrame:
@@ -51,7 +51,7 @@ def clean_text(df: DataFrame, text_col: str, stop_words: list[str], out_col: str
 def clean_corpus(review: DataFrame, stop_words: list[str]) -> DataFrame:
     """``(review_id, stars, clean_text)``, one row per distinct review."""
     cleaned = clean_text(review.select("review_id", "stars", "text"), "text", stop_words)
-    return cleaned.select("review_id", "stars", "clean_text").dropDuplicates(["review_id"])
+    return cleaned.select("review_id", "stars", "clean_text").distinct()
 
 
 def with_labels(corpus: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def preprocessing_variants(review: DataFrame, stop_words: list[str], lemma: Data
     unpivoted, so the text is scanned and tokenized a single time.
     """
     mapping = lemma_map(lemma)
-    base = stop_free(review, stop_words, keep=("stars",)).dropDuplicates(["review_id"])
+    base = stop_free(review, stop_words, keep=("stars",)).distinct()
     wide = base.select(
         "review_id", "stars",
         F.array_join("tokens", " ").alias("stop"),
@@ -146,7 +146,7 @@ def length_quantiles(review: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: in
     not gather its rows in one task; rank error is at most rows / accuracy.
     """
     rows = (review.select("review_id", "stars", "text").where(F.col("text").isNotNull())
-            .dropDuplicates(["review_id"]).select("stars", F.length("text").alias("len")))
+            .distinct().select("stars", F.length("text").alias("len")))
     agg = rows.groupBy("stars").agg(F.count("*").cast("bigint").alias("rows"),
                                    F.percentile_approx("len", list(quantiles), accuracy).alias("est"))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])

@@ -19,7 +19,7 @@ SAMPLE_PER_STAR = 14000
 
 def label_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Five-class and three-class label of every distinct review."""
-    rev = read_table(spark, folder, "review").select("review_id", "stars").dropDuplicates(["review_id"])
+    rev = read_table(spark, folder, "review").select("review_id", "stars").distinct()
     return rev.select("review_id", L.label5("stars").alias("label5"), L.label3("stars").alias("label3"))
 
 
