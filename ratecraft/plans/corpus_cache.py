@@ -8,12 +8,18 @@ from ratecraft.operators import corpus as C
 from ratecraft.session import materialize
 from ratecraft.sources.tables import read_table, stop_words
 
+_CLEANED: dict[tuple[str, str], DataFrame] = {}
+
 
 def labelled_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """``(review_id, stars, clean_text, label5, label3, u)``, one row per distinct review.
 
-    Cleaned once and checkpointed to the shared folder, so the many model
-    runs that follow reuse it and survive the loss of an executor.
+    Cleaned once per application and input folder, and checkpointed to the
+    shared folder, so the many model runs that follow reuse it and survive
+    the loss of an executor.
     """
-    corpus = C.clean_corpus(read_table(spark, folder, "review"), stop_words(spark, folder))
-    return materialize(C.with_labels(corpus))
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _CLEANED:
+        corpus = C.clean_corpus(read_table(spark, folder, "review"), stop_words(spark, folder))
+        _CLEANED[key] = materialize(C.with_labels(corpus))
+    return _CLEANED[key]
