@@ -134,6 +134,11 @@ def scores(model: NaiveBayesModel, docs: DataFrame, id_col: str = "review_id", t
     # one row per label of the 3- and 5-class problems (8 rows), so its keys
     # are inlined and the table itself is broadcast.
     pairs = trained_labels(class_table)
+    if not pairs:
+        # Nothing was trained (no labelled training rows): no scores.
+        schema = f"{id_col} {docs.schema[id_col].dataType.simpleString()}, classes int, label int, " \
+                 "mode string, alpha double, score double"
+        return docs.sparkSession.createDataFrame([], schema)
     keys = F.array(*[F.struct(F.lit(c).alias("classes"), F.lit(lab).alias("label")) for c, lab in pairs])
     doc_class = (totals.select(id_col, "_N", F.explode(keys).alias("_p"))
                  .select(id_col, "_N", "_p.classes", "_p.label")
