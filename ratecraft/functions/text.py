@@ -49,8 +49,19 @@ def space_tokens(clean_text: Column | str) -> Column:
 
 
 def words_of(clean_text: Column | str) -> Column:
-    """The non-empty words of cleaned text."""
-    return F.filter(space_tokens(clean_text), lambda w: w != F.lit(""))
+    """The non-empty words of cleaned text (a native array function, no lambda)."""
+    return F.array_remove(space_tokens(clean_text), "")
+
+
+def with_adjacent_pairs(df: DataFrame, input_col: str, output_col: str) -> DataFrame:
+    """Add ``output_col``: ``'w1 w2'`` for each adjacent pair of ``input_col``; fewer than two give [].
+
+    Uses the JVM n-gram transformer, which slides over the list in compiled
+    code rather than an interpreted lambda per element.
+    """
+    from pyspark.ml.feature import NGram
+
+    return NGram(n=2, inputCol=input_col, outputCol=output_col).transform(df)
 
 
 def adjacent_pairs(tokens: Column) -> Column:

@@ -31,7 +31,8 @@ def ngram_terms(docs: DataFrame, stop_words: list[str], ngram: tuple[int, int] =
     if ngram[0] <= 1 <= ngram[1]:
         pieces.append(F.col("_kept"))
     if ngram[0] <= 2 <= ngram[1]:
-        pieces.append(X.adjacent_pairs(F.col("_kept")))
+        df = X.with_adjacent_pairs(df, "_kept", "_pairs")
+        pieces.append(F.col("_pairs"))
     terms = pieces[0] if len(pieces) == 1 else F.concat(*pieces)
     return df.select(id_col, terms.alias("terms"))
 
@@ -89,7 +90,12 @@ def transform(model: TfidfModel, docs: DataFrame, id_col: str = "review_id", tex
     """``(id, term, weight)`` with weight > 0; a review without vocabulary terms has no rows."""
     terms = ngram_terms(docs, model.stop_words, model.ngram, text_col, id_col)
     vocab = F.broadcast(model.vocabulary.select("term", "idf", "place"))
-    raw = (ngram_counts(terms, id_col).join(vocab, "term")
+    # Terms outside the (small, broadcast) vocabulary are dropped before any
+    # shuffle; the kept rows are then placed by review once, and both the
+    # per-term count and the per-review norm reuse that placement.
+    kept = (terms.select(id_col, F.explode("terms").alias("term")).join(vocab, "term")
+            .repartition(id_col))
+    raw = (kept.groupBy(id_col, "term", "place", "idf").agg(F.count("*").alias("n"))
            .select(id_col, "term", "place", (F.col("n") * F.col("idf")).alias("raw")))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(id_col)))
     return (raw.select(id_col, "term", "place", (F.col("raw") / norm).alias("weight"))

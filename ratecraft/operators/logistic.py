@@ -6,12 +6,12 @@ where ``x = [1, tfidf weights]`` and ``y = [label = c]``. There is no penalty
 and no early stop.
 
 Each review is one row with its feature places and weights as two arrays.
-A step is one distributed aggregate: every row computes its margins against
-the current coefficients (a broadcast table of at most labels x (vocabulary +
-1) numbers), emits residual-weighted features, and a map-side-combined
-``groupBy(classes, label, place)`` sums them. Only the summed gradient
-(the same bounded size) returns to the driver, so the plan never grows with
-the number of steps.
+A step is one distributed aggregate: each partition computes the margins of
+its rows against the current coefficients (at most labels x (vocabulary + 1)
+numbers, shipped with the task) and sums residual-weighted features with
+NumPy; a map-side-combined aggregate adds the partials. Only the summed
+gradient (the same bounded size) returns to the driver, so the plan never
+grows with the number of steps.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,10 +72,6 @@ def _margin(beta_col: str = "beta"):
                        lambda acc, x: acc + F.element_at(F.col(beta_col), x["p"] + 1) * x["w"])
 
 
-def _sigmoid(z):
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-
-
 def design(rows: DataFrame, labelled: DataFrame, id_col: str = "review_id") -> DataFrame:
     """``(classes, label, places, weights)``: one row per labelled training review and class count."""
     return rows.join(labelled.select(id_col, "classes", "label"), id_col).select(
@@ -84,26 +81,47 @@ def design(rows: DataFrame, labelled: DataFrame, id_col: str = "review_id") -> D
 def gradient(design_rows: DataFrame, labels, beta: np.ndarray, n_features: int) -> np.ndarray:
     """Full-batch gradient of the log-likelihood for every label at ``beta``.
 
-    ``design_rows`` comes from :func:`design`. Each row meets the coefficient
-    vectors of its class count through a broadcast equi-join on ``classes``
-    (a table of at most labels x (vocabulary + 1) numbers), computes its
-    residual for each, and emits residual-weighted features; a
-    map-side-combined aggregate sums them into the same bounded size.
+    ``design_rows`` comes from :func:`design`. Each partition computes its
+    partial gradient for all labels at once with NumPy over Arrow batches
+    (margins and residual-weighted feature sums as ``bincount`` over the
+    sparse places), emitting one row of ``labels x (vocabulary + 1)``
+    numbers per label. A map-side-combined aggregate sums the partials
+    per (label, place), so only the bounded summed gradient reaches the
+    driver however many partitions there are.
     """
-    spark = design_rows.sparkSession
-    coef = F.broadcast(_beta_table(spark, labels, beta).withColumnRenamed("label", "target"))
-    scored = (design_rows.join(coef, "classes")
-              .select("classes", "target", "places", "weights",
-                      ((F.col("label") == F.col("target")).cast("double") - _sigmoid(_margin())).alias("r")))
-    terms = scored.select("classes", "target", F.explode(F.arrays_zip(
-        F.concat(F.array(F.lit(0)), F.col("places")).alias("p"),
-        F.concat(F.array(F.lit(1.0)), F.col("weights")).alias("w"))).alias("x"), "r")
-    sums = (terms.groupBy("classes", "target", F.col("x.p").alias("p"))
-            .agg(F.sum(F.col("x.w") * F.col("r")).alias("g")).collect())
-    index = {lab: i for i, lab in enumerate(labels)}
-    grad = np.zeros((len(labels), n_features + 1))
+    b = np.array(beta, dtype=float)
+    label_classes = np.array([c for c, _ in labels])
+    label_values = np.array([lab for _, lab in labels])
+    n_labels, width = b.shape
+    not_intercept = (np.arange(width) > 0).astype(float)
+
+    def partial(batches):
+        g = np.zeros((n_labels, width))
+        for pdf in batches:
+            for c in np.unique(pdf["classes"].to_numpy()):
+                sub = pdf[pdf["classes"] == c]
+                lens = sub["places"].map(len).to_numpy()
+                row = np.repeat(np.arange(len(sub)), lens)
+                if lens.sum():
+                    p = np.concatenate(sub["places"].to_numpy()).astype(np.int64)
+                    w = np.concatenate(sub["weights"].to_numpy()).astype(float)
+                else:
+                    p, w = np.zeros(0, np.int64), np.zeros(0)
+                y = sub["label"].to_numpy()
+                for j in np.nonzero(label_classes == c)[0]:
+                    m = b[j, 0] + np.bincount(row, weights=w * b[j, p], minlength=len(sub))
+                    with np.errstate(over="ignore"):
+                        r = (y == label_values[j]).astype(float) - 1.0 / (1.0 + np.exp(-m))
+                    g[j, 0] += r.sum()
+                    g[j] += np.bincount(p, weights=w * r[row], minlength=width)[:width] * not_intercept
+        yield pd.DataFrame({"j": np.arange(n_labels, dtype=np.int32), "g": list(g)})
+
+    parts = design_rows.select("classes", "label", "places", "weights").mapInPandas(partial, "j int, g array<double>")
+    sums = (parts.select("j", F.posexplode("g").alias("pos", "v"))
+            .groupBy("j", "pos").agg(F.sum("v").alias("v")).collect())
+    grad = np.zeros((n_labels, width))
     for r in sums:
-        grad[index[(r["classes"], r["target"])], r["p"]] = r["g"]
+        grad[r["j"], r["pos"]] = r["v"]
     return grad
 
 

@@ -84,7 +84,13 @@ def materialize(df: DataFrame) -> DataFrame:
     lost executor re-reads checkpoint files instead of recomputing the chain.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a checkpoint recomputes its input unless that input is cached,
+    # so the rows are cached for the duration of the write only.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 _SHIPPED: set[str] = set()
