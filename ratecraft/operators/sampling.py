@@ -104,7 +104,10 @@ def smallest_per_group(df: DataFrame, group: str, length: str, key: str, n: int)
     below = tagged.where(F.col("_cut_len").isNull() | (F.col(length) < F.col("_cut_len")))
     at_cut = tagged.where(F.col(length) == F.col("_cut_len"))
     ranked = at_cut.withColumn("_rn", F.row_number().over(Window.partitionBy(group).orderBy(key)))
-    tied = ranked.where(F.col("_rn") <= F.col("_need")).drop("_rn")
+    # The literal bound lets Spark keep only n rows per group in each
+    # partition before the shuffle, so a long run of tied lengths never
+    # reaches one task whole; the per-group need then cuts exactly.
+    tied = ranked.where(F.col("_rn") <= n).where(F.col("_rn") <= F.col("_need")).drop("_rn")
     return below.unionByName(tied).drop("_cut_len", "_need")
 
 
