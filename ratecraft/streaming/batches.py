@@ -5,9 +5,11 @@ arrive; the file stream source picks up new files in arrival order and
 records its progress in the query's checkpoint, so a restarted query resumes
 after the last committed micro-batch.
 
-Every micro-batch writes its output into its own ``batch_id=<n>`` folder with
-overwrite, so a batch replayed after a failure replaces, rather than adds
-to, what it wrote before. Readers take the union of the batch folders.
+Every micro-batch writes its output into its own ``batch_id=<n>`` folder,
+once: a batch's output depends only on the batches before it, so a batch
+replayed after a failure finds its folder complete (a ``_SUCCESS`` marker)
+and writes nothing, and no earlier output is ever deleted. Readers take the
+union of the batch folders.
 """
 
 from __future__ import annotations
@@ -52,8 +54,14 @@ def run_to_end(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None]
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``table/batch_id=<n>``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    """Write one micro-batch's rows to ``table/batch_id=<n>`` unless a completed attempt is there.
+
+    An attempt that failed before its commit leaves only Spark's hidden
+    staging folder, which readers ignore; the next attempt writes beside it.
+    """
+    folder = f"{table}/batch_id={batch_id}"
+    if not path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
+        df.write.mode("append").parquet(folder)
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -85,7 +93,7 @@ def write_version_once(df: DataFrame, folder: str) -> DataFrame:
     """
     spark = df.sparkSession
     if not path_exists(spark, f"{folder}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(folder)
+        df.write.mode("append").parquet(folder)
     return spark.read.parquet(folder)
 
 

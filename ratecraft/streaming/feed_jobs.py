@@ -1,9 +1,9 @@
 """Streaming jobs over the review feed: upsert, running city counts and live rating.
 
 All three read the feed with the file stream source, quarantine deliveries
-that fail parsing, and write each micro-batch into its own folder with
-overwrite (see :mod:`ratecraft.streaming.batches`), so a restart resumes
-from the checkpoint and a replayed batch leaves the same output.
+that fail parsing, and write each micro-batch into its own folder exactly
+once (see :mod:`ratecraft.streaming.batches`), so a restart resumes from the
+checkpoint and a replayed batch leaves the same output.
 """
 
 from __future__ import annotations

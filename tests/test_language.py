@@ -24,6 +24,7 @@ def test_case_does_not_change_prediction(spark, sf):
 
 
 def test_letterless_reviews_are_kept(spark):
+    # Made-up samples and reviews for the test.
     samples = spark.createDataFrame([(1, "en", "the food was good and the service was friendly"),
                                      (2, "fr", "le repas était très bon et le service aimable")],
                                     "sample_id long, lang string, text string")

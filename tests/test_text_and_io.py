@@ -96,6 +96,7 @@ def test_flatten_reviews_round_trips_text(spark, odd):
 
 
 def test_ingest_quarantines_out_of_range_rows(spark, scratch):
+    # Made-up business rows for the test, one per failed check plus a repeat.
     rows = [("b1", 4.5, 36.1, -115.2, 10), ("b2", 7.0, 36.1, -115.2, 3), ("b3", None, 95.0, 0.0, 1),
             ("b4", 3.0, None, 200.0, 1), ("b5", 2.0, 1.0, 1.0, -1), ("b1", 4.5, 36.1, -115.2, 10)]
     schema = "business_id string, stars double, latitude double, longitude double, review_count int"
