@@ -111,6 +111,11 @@ def ship_package(spark: SparkSession | None = None) -> None:
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
+    submitted = spark.conf.get("spark.submit.pyFiles", "") or ""
+    if "ratecraft" in submitted:
+        # Submitted with the job (``--py-files``): workers already have it.
+        _SHIPPED.add(app)
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
     archive = os.path.join(tempfile.mkdtemp(prefix="ratecraft-code-"), "ratecraft.zip")
