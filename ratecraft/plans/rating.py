@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,56 @@ class RatingModels:
         logistic = LR.fit(setup.train_design, setup.labels, setup.n_features)
         return cls(spark, words, corpus, corpus.count(), nb, setup.tfidf, logistic)
 
+    def save(self, path: str) -> None:
+        """Write every model table under ``path``; the ``meta`` table is written last.
+
+        Stored models let a restarted stream rate with exactly the models it
+        started with, even if the review table has grown since.
+        """
+        self.corpus.select("review_id", "clean_text", "label5").write.parquet(f"{path}/corpus")
+        self.nb.classes.write.parquet(f"{path}/nb_classes")
+        self.nb.words.write.parquet(f"{path}/nb_words")
+        self.nb.vocabulary.write.parquet(f"{path}/nb_vocabulary")
+        self.tfidf.vocabulary.write.parquet(f"{path}/tfidf_vocabulary")
+        rows = [(c, lab, p, float(self.logistic.beta[i, p]))
+                for i, (c, lab) in enumerate(self.logistic.labels) for p in range(self.logistic.beta.shape[1])]
+        self.spark.createDataFrame(rows, "classes int, label int, place int, beta double") \
+            .write.parquet(f"{path}/logistic_beta")
+        meta = [(self.n_corpus, self.tfidf.n_docs, self.tfidf.ngram[0], self.tfidf.ngram[1],
+                 list(self.tfidf.stop_words), list(self.stop_words))]
+        self.spark.createDataFrame(
+            meta, "n_corpus long, n_docs long, ngram_low int, ngram_high int, "
+                  "tfidf_stop_words array<string>, stop_words array<string>").write.parquet(f"{path}/meta")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "RatingModels":
+        """Read models written by :meth:`save`."""
+        meta = spark.read.parquet(f"{path}/meta").first()
+        beta_rows = spark.read.parquet(f"{path}/logistic_beta").collect()
+        labels = sorted({(r["classes"], r["label"]) for r in beta_rows})
+        width = max(r["place"] for r in beta_rows) + 1
+        index = {lab: i for i, lab in enumerate(labels)}
+        beta = np.zeros((len(labels), width))
+        for r in beta_rows:
+            beta[index[(r["classes"], r["label"])], r["place"]] = r["beta"]
+        nb = NB.NaiveBayesModel(classes=spark.read.parquet(f"{path}/nb_classes"),
+                                words=spark.read.parquet(f"{path}/nb_words"),
+                                vocabulary=spark.read.parquet(f"{path}/nb_vocabulary"))
+        tfidf = FT.TfidfModel(vocabulary=spark.read.parquet(f"{path}/tfidf_vocabulary"), n_docs=meta["n_docs"],
+                              stop_words=list(meta["tfidf_stop_words"]),
+                              ngram=(meta["ngram_low"], meta["ngram_high"]))
+        return cls(spark, list(meta["stop_words"]), spark.read.parquet(f"{path}/corpus"), meta["n_corpus"], nb,
+                   tfidf, LR.LogisticModel(labels=labels, beta=beta))
+
+    @classmethod
+    def stored_or_trained(cls, spark: SparkSession, folder: str, path: str) -> "RatingModels":
+        """Load the models stored at ``path``, training and storing them first if absent."""
+        from ratecraft.streaming.batches import path_exists
+
+        if not path_exists(spark, f"{path}/meta/_SUCCESS"):
+            cls.train(spark, folder).save(path)
+        return cls.load(spark, path)
+
     def clean(self, deliveries: DataFrame) -> DataFrame:
         """``(feed_offset, review_id, clean_text)`` of ratable deliveries."""
         return C.clean_text(deliveries.select("feed_offset", "review_id", "text"), "text", self.stop_words) \

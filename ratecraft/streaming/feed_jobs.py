@@ -176,14 +176,16 @@ def rate_review_stream(spark: SparkSession, folder: str, source: str | None = No
                        models: RatingModels | None = None) -> DataFrame:
     """Ratings of new deliveries by all three models, one micro-batch at a time.
 
-    The models are trained once before the stream starts. Each batch keeps
+    The models are trained once, when the stream first starts, and stored
+    with its output; a restart loads them, so every batch is rated by the
+    same models. Each batch keeps
     valid deliveries with visible text, takes every payload once at its
     first feed offset, drops payloads already rated by earlier batches (a
     log of payload hashes), rates the rest, and writes the ratings and the
     newly seen hashes under its batch id.
     """
     out = out_dir or output_folder(spark, "rate_review_stream")
-    models = models or RatingModels.train(spark, folder)
+    models = models or RatingModels.stored_or_trained(spark, folder, f"{out}/models")
     stream = read_feed_stream(spark, source or feed_table_source(folder), max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

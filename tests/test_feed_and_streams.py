@@ -150,15 +150,14 @@ def test_rating_stream_equals_batch_and_replays_cleanly(spark, sf, scratch, chun
     from ratecraft.plans.rating import RatingModels
 
     base, files = chunked_feed
-    models = RatingModels.train(spark, sf)
     _arrive(base, files, 0, "rate_src")
     _arrive(base, files, 1, "rate_src")
     out = os.path.join(scratch, "rate")
-    J.rate_review_stream(spark, sf, source=f"{base}/rate_src", out_dir=out, max_files_per_trigger=1, models=models)
+    J.rate_review_stream(spark, sf, source=f"{base}/rate_src", out_dir=out, max_files_per_trigger=1)
     _arrive(base, files, 2, "rate_src")
-    got = J.rate_review_stream(spark, sf, source=f"{base}/rate_src", out_dir=out, max_files_per_trigger=1,
-                               models=models)
+    # The restart loads the models the first run stored.
+    got = J.rate_review_stream(spark, sf, source=f"{base}/rate_src", out_dir=out, max_files_per_trigger=1)
     rows = _rows(got)
-    assert rows == _rows(J.rate_review_batch(spark, sf, models))
+    assert rows == _rows(J.rate_review_batch(spark, sf, RatingModels.train(spark, sf)))
     assert len({r[0] for r in rows}) == len(rows)
     assert all(None not in r[2:] for r in rows)
