@@ -49,6 +49,20 @@ def document_frequencies(counts: DataFrame) -> DataFrame:
                                       F.sum("n").cast("bigint").alias("total"))
 
 
+def term_frequencies(terms: DataFrame) -> DataFrame:
+    """``(term, df, total)`` straight from ``(id, terms)`` lists, one row per review.
+
+    Each review's list is reduced to its distinct terms inside the row, so
+    neither count needs a shuffle of (review, term) pairs: both are
+    aggregates by term, combined map-side before the shuffle.
+    """
+    totals = terms.select(F.explode("terms").alias("term")).groupBy("term") \
+        .agg(F.count("*").cast("bigint").alias("total"))
+    docs = terms.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term") \
+        .agg(F.count("*").cast("bigint").alias("df"))
+    return docs.join(totals, "term").select("term", "df", "total")
+
+
 def prune_frequent(freqs: DataFrame, n_docs: int, max_df: float = MAX_DF) -> DataFrame:
     """Terms found in at most ``max_df`` of the ``n_docs`` fitted reviews."""
     return freqs.where(F.col("df") <= F.lit(max_df) * F.lit(n_docs))
@@ -80,8 +94,8 @@ def fit(docs: DataFrame, stop_words: list[str], ngram: tuple[int, int] = (2, 2),
         max_df: float = MAX_DF, max_features: int = MAX_FEATURES) -> TfidfModel:
     """Fit the vocabulary on ``docs`` (one row per review, reviews without terms included)."""
     n_docs = docs.count()
-    counts = ngram_counts(ngram_terms(docs, stop_words, ngram))
-    vocab = top_terms(prune_frequent(document_frequencies(counts), n_docs, max_df), n_docs, max_features)
+    freqs = term_frequencies(ngram_terms(docs, stop_words, ngram))
+    vocab = top_terms(prune_frequent(freqs, n_docs, max_df), n_docs, max_features)
     vocab = vocab.cache()
     return TfidfModel(vocabulary=vocab, n_docs=n_docs, stop_words=stop_words, ngram=ngram)
 

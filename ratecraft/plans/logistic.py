@@ -70,8 +70,7 @@ def _fitted_counts(spark, folder):
     corpus = corpus.withColumn("is_test", exact_split_condition(corpus, TEST_SHARE))
     train = corpus.where(~F.col("is_test")).select("review_id", "clean_text")
     n_docs = train.count()
-    counts = FT.ngram_counts(FT.ngram_terms(train, stop_words(spark, folder)))
-    return FT.document_frequencies(counts), n_docs
+    return FT.term_frequencies(FT.ngram_terms(train, stop_words(spark, folder))), n_docs
 
 
 def prune_frequent_terms(spark: SparkSession, folder: str) -> DataFrame:
