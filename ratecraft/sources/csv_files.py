@@ -76,3 +76,19 @@ def read_extract_rows(spark: SparkSession, path: str) -> DataFrame:
     opts["mode"] = "DROPMALFORMED"
     df = spark.read.schema(schema).options(**opts).csv(path)
     return df.where(~df["stars"].eqNullSafe("stars"))
+
+
+def read_labelled_corpus(spark: SparkSession, path: str) -> DataFrame:
+    """Read a written corpus (header ``text, stars``) as ``(text, stars)``.
+
+    The rating is the first character of the stars field read as a digit, so
+    ``4`` and ``4.0`` both give 4 and anything else gives null; a missing text
+    reads as ``''``.
+    """
+    from pyspark.sql import functions as F
+
+    schema = T.StructType([T.StructField("text", T.StringType()), T.StructField("stars", T.StringType())])
+    rows = read_csv(spark, path, schema)
+    first = F.substring(F.col("stars"), 1, 1)
+    return rows.select(F.coalesce(F.col("text"), F.lit("")).alias("text"),
+                       F.when(first.isin("1", "2", "3", "4", "5"), first.cast("int")).alias("stars"))

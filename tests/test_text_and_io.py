@@ -117,3 +117,15 @@ def test_ingest_reviews_flags_orphans(spark, odd):
                 and 1 <= r["stars"] <= 5}
     got = {r.review_id: r.known_business for r in ingest.ingest_reviews(spark, odd).collect()}
     assert got == expected
+
+
+def test_written_corpus_reads_back_with_labels(spark, sf, scratch):
+    from ratecraft.plans import corpus
+    from ratecraft.sources.csv_files import read_labelled_corpus
+
+    out = os.path.join(scratch, "corpus_csv")
+    written = corpus.clean_review_corpus(spark, sf, out_dir=out)
+    back = read_labelled_corpus(spark, out)
+    assert sorted((r.clean_text, r.stars) for r in written.collect()) == sorted(
+        (r.text, r.stars) for r in back.collect())
+    assert back.where(F.col("text") == "").count() == written.where(F.col("clean_text") == "").count()
