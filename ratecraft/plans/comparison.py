@@ -18,6 +18,7 @@ from ratecraft.plans import knn as KP
 from ratecraft.plans import logistic as LP
 from ratecraft.plans import naive_bayes as NP
 from ratecraft.plans import reports
+from ratecraft.plans.corpus_cache import labelled_corpus
 from ratecraft.session import materialize
 from ratecraft.sources.tables import read_table, stop_words
 
@@ -31,18 +32,34 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
 
     Naive Bayes at smoothing 1 in both formulas, nearest neighbours at the
     smallest neighbour count of its sweep, and logistic regression; each
-    model keeps its own split.
+    model keeps its own split. The cleaned corpus is built once, then the
+    three jobs are submitted from separate driver threads so their stages
+    share the cluster; each returns a handful of accuracy rows.
     """
-    nb = (NP.naive_bayes_rating_job(spark, folder).where(F.col("alpha") == 1.0)
-          .select(F.concat(F.lit("nb_"), F.col("mode")).alias("model"), "classes", "correct", "total", "accuracy"))
-    knn = KP.knn_rating_job(spark, folder)
-    smallest = knn.groupBy("classes").agg(F.min("k").alias("k"))
-    knn = knn.join(smallest, ["classes", "k"]).select(F.lit("knn").alias("model"), "classes", "correct",
-                                                       "total", "accuracy")
-    lr = LP.logistic_rating_job(spark, folder).select(F.lit("logistic").alias("model"), "classes", "correct",
-                                                      "total", "accuracy")
-    results = _union([nb, knn, lr]).select("model", F.col("classes").cast("int").alias("classes"),
-                                           "correct", "total", "accuracy")
+    from concurrent.futures import ThreadPoolExecutor
+
+    labelled_corpus(spark, folder)
+
+    def naive_bayes_rows():
+        return (NP.naive_bayes_rating_job(spark, folder).where(F.col("alpha") == 1.0)
+                .select(F.concat(F.lit("nb_"), F.col("mode")).alias("model"), "classes", "correct", "total",
+                        "accuracy").collect())
+
+    def knn_rows():
+        knn = KP.knn_rating_job(spark, folder)
+        smallest = knn.groupBy("classes").agg(F.min("k").alias("k"))
+        return knn.join(smallest, ["classes", "k"]).select(F.lit("knn").alias("model"), "classes", "correct",
+                                                            "total", "accuracy").collect()
+
+    def logistic_rows():
+        return LP.logistic_rating_job(spark, folder).select(F.lit("logistic").alias("model"), "classes", "correct",
+                                                            "total", "accuracy").collect()
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        futures = [pool.submit(job) for job in (naive_bayes_rows, knn_rows, logistic_rows)]
+        rows = [tuple(r) for f in futures for r in f.result()]
+    schema = "model string, classes int, correct bigint, total bigint, accuracy double"
+    results = spark.createDataFrame([(m, int(c), int(n), int(t), a) for m, c, n, t, a in rows], schema)
     return rank_models(results)
 
 
