@@ -1,7 +1,7 @@
 """Porter's suffix-stripping stemmer, as published in 1980.
 
 M. F. Porter, "An algorithm for suffix stripping", Program 14(3), 130-137.
-This follows the paper's rules without the later changes made in reference
+This follows the paper's rules without the later changes made in widely used
 implementations: no guard for words of one or two letters, step 2 maps
 ``abli`` to ``able`` (not ``bli`` to ``ble``) and has no ``logi`` rule, and
 step 1c turns ``y`` into ``i`` whenever the stem has a vowel.

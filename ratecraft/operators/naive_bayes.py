@@ -7,8 +7,9 @@ cleaned text split on single spaces, so an empty text is one token ``''``.
 
 Two likelihoods are supported:
 
-* ``reference``: ``p = (n + a) / (D + a V)``; a token unseen in the class adds
-  nothing to that class's score (the original formula of the source analysis);
+* ``reference``: ``p = (n + a) / (D + a V)``, whose denominator counts the
+  class's distinct words; a token unseen in the class adds nothing to that
+  class's score;
 * ``standard``: ``p = (n + a) / (T + a V)``; tokens outside V are dropped, or,
   with unseen-word smoothing (``smooth``), scored with ``n = 0``.
 
