@@ -35,3 +35,19 @@ def test_city_accuracy_covers_every_city_and_class_count(spark, sf):
     for r in rows:
         assert r.correct <= r.total
         assert (r.accuracy is None) == (r.total == 0)
+
+
+def test_model_comparison_equals_each_job(spark, sf):
+    from ratecraft.plans import knn, logistic
+
+    got = {(r.model, r.classes): (r.correct, r.total) for r in comparison.compare_models(spark, sf).collect()}
+    nb = naive_bayes.naive_bayes_rating_job(spark, sf).where(F.col("alpha") == 1.0).collect()
+    want = {(f"nb_{r.mode}", r.classes): (r.correct, r.total) for r in nb}
+    knn_rows = knn.knn_rating_job(spark, sf).collect()
+    for classes in (3, 5):
+        smallest = min(r.k for r in knn_rows if r.classes == classes)
+        r = next(r for r in knn_rows if r.classes == classes and r.k == smallest)
+        want[("knn", classes)] = (r.correct, r.total)
+    for r in logistic.logistic_rating_job(spark, sf).collect():
+        want[("logistic", r.classes)] = (r.correct, r.total)
+    assert got == want
