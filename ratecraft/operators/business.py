@@ -26,11 +26,18 @@ def is_restaurant(categories: str = "categories"):
     return F.coalesce(F.array_contains(F.col(categories), RESTAURANT_CATEGORY), F.lit(False))
 
 
-def restaurants(business: DataFrame, columns: tuple[str, ...] = ("business_id", "name", "city", "categories")) -> DataFrame:
-    """Distinct restaurant businesses; the filter runs before the dedup shuffle."""
-    return (business.where(is_restaurant())
-            .select(*columns)
-            .dropDuplicates(["business_id"]))
+def restaurants(business: DataFrame, columns: tuple[str, ...] = ("business_id", "name", "city", "categories"),
+                cities: list[str] | None = None) -> DataFrame:
+    """Distinct restaurant businesses, optionally of the given cities (exact match).
+
+    Both filters run before the dedup shuffle (rows with equal ids are
+    copies, so this is exact), which lets the city test reach the Parquet
+    scan as a pushed filter.
+    """
+    rows = business.where(is_restaurant())
+    if cities is not None:
+        rows = rows.where(F.col("city").isin(cities))
+    return rows.select(*columns).dropDuplicates(["business_id"])
 
 
 def restaurant_reviews(review: DataFrame, business: DataFrame, review_columns: tuple[str, ...],
@@ -40,9 +47,7 @@ def restaurant_reviews(review: DataFrame, business: DataFrame, review_columns: t
     Filtering by restaurant (and city) happens in the join, before the review
     rows are deduplicated, so only matching rows reach the dedup shuffle.
     """
-    shops = restaurants(business, ("business_id", "city"))
-    if cities is not None:
-        shops = shops.where(F.col("city").isin(cities))
+    shops = restaurants(business, ("business_id", "city"), cities)
     cols = list(dict.fromkeys(["review_id", "business_id", *review_columns]))
     joined = review.select(*cols).join(shops, "business_id", "inner")
     return joined.distinct()
