@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators import corpus as C
+from ratecraft.plans.corpus_cache import labelled_corpus
 from ratecraft.session import materialize, output_folder
 from ratecraft.sources.csv_files import read_extract_rows, write_csv
 from ratecraft.sources.tables import read_table, stop_words
@@ -41,10 +42,11 @@ SELECT review_id, list_filter(toks, lambda w: NOT list_contains(s.stops, w)) AS
 def clean_review_corpus(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Clean every distinct review into Porter stems and write the labelled corpus.
 
-    The corpus is computed once into the checkpoint folder, written as headed
+    The corpus is computed once into the checkpoint folder (and shared with
+    the other corpus and model jobs of the application), written as headed
     CSV (text, stars) for the models, and returned with its review ids.
     """
-    corpus = materialize(C.clean_corpus(_review(spark, folder), stop_words(spark, folder)))
+    corpus = labelled_corpus(spark, folder).select("review_id", "stars", "clean_text")
     path = out_dir or output_folder(spark, "clean_review_corpus")
     write_csv(corpus.select(F.col("clean_text").alias("text"), "stars"), path)
     return corpus
@@ -92,7 +94,8 @@ def preprocessing_variants(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def _corpus(spark, folder):
-    return C.clean_corpus(_review(spark, folder), stop_words(spark, folder))
+    """The cleaned corpus, built once per application and folder (see labelled_corpus)."""
+    return labelled_corpus(spark, folder).select("review_id", "stars", "clean_text")
 
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
