@@ -23,7 +23,7 @@ from ratecraft.session import ship_package
 #: Fragments in which the overlap of a pair is counted.
 PARTS = 4
 #: Sets that share a segment are compared pair by pair up to this many, and through a common hub beyond it.
-FEW = 8
+FEW = 64
 #: Ratio between the bounds of neighbouring size classes; the sets of a class are cut alike.
 CLASS_RATIO = 1.5
 #: Segments beyond the number of n-grams that may differ, so that an untouched one is not empty.
@@ -95,11 +95,17 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
+def with_partners(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold more than one set, with their number ``n``."""
+    return members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), "bucket")
+
+
 class _Join:
     """Links between sets, each pair of candidates compared once per level."""
 
     def __init__(self, sets: DataFrame, threshold: float) -> None:
         self.sets, self.threshold = sets, threshold
+        self.weight: DataFrame | None = None
 
     def similar(self, size_a: str | Column, size_b: str | Column, shared: str | Column) -> Column:
         """Whether shared / union reaches the threshold, in whole numbers."""
@@ -110,14 +116,13 @@ class _Join:
         """(a, b, size_a, size_b, shared): partial overlaps of each fragment, summed per pair."""
         a = self.sets.select(F.col("node").alias("a"), "part", F.col("grams").alias("grams_a"), F.col("size").alias("size_a"))
         b = self.sets.select(F.col("node").alias("b"), "part", F.col("grams").alias("grams_b"), F.col("size").alias("size_b"))
-        return (pairs.join(a, "a").join(b, ["b", "part"])
+        # Written first, so that Spark knows when the pairs are few and the sets can stay where they are.
+        return (stored(pairs, "compared_pairs").join(a, "a").join(b, ["b", "part"])
                 .select("a", "b", "size_a", "size_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
                 .groupBy("a", "b").agg(F.first("size_a").alias("size_a"), F.first("size_b").alias("size_b"), F.sum("shared").alias("shared")))
 
     def level(self, members: DataFrame, pairs: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Links found among ``members`` (bucket, node, size) and ``pairs`` (a, b); what is left to compare."""
-        buckets = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-        members = members.join(buckets, "bucket")
+        """Links found among ``members`` (bucket, node, size, n) and ``pairs`` (a, b); what is left to compare."""
         few, many = members.filter(F.col("n") <= FEW), stored(members.filter(F.col("n") > FEW), "crowded_segments")
         near = self.similar("size_a", "size_b", F.least("size_a", "size_b"))
         direct = (few.select("bucket", F.col("node").alias("a"), F.col("size").alias("size_a"))
@@ -125,9 +130,11 @@ class _Join:
                   .filter((F.col("a") < F.col("b")) & near).select("a", "b").distinct())
         direct = direct if pairs is None else direct.union(pairs).distinct()
 
-        # The set that meets most others is the hub of a crowded bucket.
-        weight = many.groupBy("node").agg(F.sum("n").alias("weight"))
-        hubs = many.join(weight, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
+        # The set that shared most segments with others is the hub of a crowded bucket: the
+        # more typical it is, the fewer n-grams do the others share that it lacks.
+        if self.weight is None:
+            self.weight = stored(members.groupBy("node").agg(F.sum("n").alias("weight")), "set_weights")
+        hubs = many.join(self.weight, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
         stars = many.join(hubs, "bucket").filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
         stars = stored(self.overlaps(stars), "hub_overlaps").withColumn("linked", self.similar("size_a", "size_b", "shared"))
         found = self.overlaps(direct).filter(self.similar("size_a", "size_b", "shared")).select("a", "b")
@@ -178,7 +185,7 @@ def near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_col:
 
     found = _mapped(rows.filter(F.col("id").isNotNull()), segments, "bucket long, node long, size long", words)
     shared = found.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a != b").select("bucket")
-    members = stored(found.join(shared, "bucket").distinct(), "shared_segments")
+    members = stored(with_partners(stored(found.join(shared, "bucket").distinct(), "shared_segments")), "shared_segments")
     compared = classes.join(members.select("node").distinct(), "node").select("id")
     sets = stored(_mapped(rows.join(compared, "id"), parts, "node long, part long, grams array<long>, size long", words).dropDuplicates(["node", "part"]),
                   "compared_sets")
@@ -187,7 +194,7 @@ def near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_col:
     while True:
         found, pairs, members = join.level(members, pairs)
         links.append(stored(found, "similar_sets"))
-        pairs, members = stored(pairs, "pairs_left"), stored(members, "members_left")
+        pairs, members = stored(pairs, "pairs_left"), stored(with_partners(stored(members, "beyond_hubs")), "members_left")
         if pairs.isEmpty() and members.isEmpty():
             break
     edges = links[0]
