@@ -17,18 +17,13 @@ from __future__ import annotations
 import pandas as pd
 
 
-def _is_consonant(word: str, i: int) -> bool:
-    ch = word[i]
-    if ch in "aeiou":
-        return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
-
-
 def _pattern(word: str) -> str:
-    """The word as a string of 'c' and 'v'."""
-    return "".join("c" if _is_consonant(word, i) else "v" for i in range(len(word)))
+    """The word as a string of 'c' and 'v'; a y is a consonant unless it follows one."""
+    pattern, last = [], "v"
+    for ch in word:
+        last = "v" if ch in "aeiou" or ch == "y" and last == "c" else "c"
+        pattern.append(last)
+    return "".join(pattern)
 
 
 def _measure(stem: str) -> int:
@@ -40,7 +35,7 @@ def _has_vowel(stem: str) -> bool:
 
 
 def _double_consonant(stem: str) -> bool:
-    return len(stem) >= 2 and stem[-1] == stem[-2] and _is_consonant(stem, len(stem) - 1)
+    return len(stem) >= 2 and stem[-1] == stem[-2] and _pattern(stem)[-1] == "c"
 
 
 def _cvc(stem: str) -> bool:

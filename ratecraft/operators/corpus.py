@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions import labels as L
 from ratecraft.functions import text as X
-from ratecraft.sources.tables import word_list
 
 STOP_FREE = "stop_free"
 
@@ -102,22 +101,18 @@ def stem_vocabulary(stop_free_tokens: DataFrame) -> DataFrame:
     return counts.select("word", X.stem_word(F.col("word")).alias("stem"), "occurrences")
 
 
-def lemma_map(lemma: DataFrame):
-    """The small ``lemma`` table as a literal map column ``word -> lemma``."""
-    rows = lemma.select("word", "lemma").where(F.col("word").isNotNull()).limit(100_001).collect()
-    if len(rows) > 100_000:
-        raise ValueError("lemma table is too large to inline")
-    pairs = {r["word"]: r["lemma"] for r in rows}
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    keys = F.array(*[F.lit(k) for k in pairs])
-    values = F.array(*[F.lit(v) for v in pairs.values()])
-    return F.map_from_arrays(keys, values)
+def with_lemmas(rows: DataFrame, lemma: DataFrame) -> DataFrame:
+    """Add ``lemmas``: each of ``tokens`` replaced by its lemma when the table has it, else kept.
 
-
-def lemmatize(tokens: str, mapping) -> "F.Column":
-    """Each token replaced by its lemma when the table has it, else kept."""
-    return F.transform(F.col(tokens), lambda w: F.coalesce(F.try_element_at(mapping, w), w))
+    ``rows`` must be distinct. Tokens are joined to the lemma table word by word
+    and put together again by position, so the table may have any size.
+    """
+    keys = [c for c in rows.columns if c != "tokens"]
+    known = lemma.select("word", "lemma").where(F.col("word").isNotNull()).dropDuplicates(["word"])
+    words = rows.select(*keys, F.xxhash64("tokens").alias("_same"), F.posexplode_outer("tokens").alias("at", "word"))
+    placed = F.when(F.col("word").isNotNull(), F.struct("at", "word", F.coalesce("lemma", "word").alias("lemma")))
+    listed = words.join(known, "word", "left").groupBy(*keys, "_same").agg(F.array_sort(F.collect_list(placed)).alias("_words"))
+    return listed.select(*keys, F.col("_words.word").alias("tokens"), F.col("_words.lemma").alias("lemmas"))
 
 
 def preprocessing_variants(review: DataFrame, stop_words: list[str], lemma: DataFrame) -> DataFrame:
@@ -126,13 +121,12 @@ def preprocessing_variants(review: DataFrame, stop_words: list[str], lemma: Data
     Tokens are computed once; the four texts are built side by side and then
     unpivoted, so the text is scanned and tokenized a single time.
     """
-    mapping = lemma_map(lemma)
-    base = stop_free(review, stop_words, keep=("stars",)).distinct()
+    base = with_lemmas(stop_free(review, stop_words, keep=("stars",)).distinct(), lemma)
     wide = base.select(
         "review_id", "stars",
         F.array_join("tokens", " ").alias("stop"),
-        F.array_join(lemmatize("tokens", mapping), " ").alias("stop_lemma"),
-        X.stem_and_join(lemmatize("tokens", mapping)).alias("stop_lemma_stem"),
+        F.array_join("lemmas", " ").alias("stop_lemma"),
+        X.stem_and_join(F.col("lemmas")).alias("stop_lemma_stem"),
         X.stem_and_join(F.col("tokens")).alias("stop_stem"),
     )
     return wide.unpivot(["review_id", "stars"], ["stop", "stop_lemma", "stop_lemma_stem", "stop_stem"],
@@ -152,7 +146,3 @@ def length_quantiles(review: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: in
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     return (agg.select("stars", "rows", F.explode(F.arrays_zip(qs.alias("q"), F.col("est").alias("e"))).alias("z"))
             .select("stars", F.col("z.q").alias("q"), "rows", F.col("z.e").cast("int").alias("length_estimate")))
-
-
-def stop_words_of(stopword: DataFrame) -> list[str]:
-    return word_list(stopword)

@@ -26,9 +26,6 @@ from pyspark.sql import functions as F
 
 LANGUAGES = ("de", "en", "es", "fr")
 
-# Trigram profiles above this many rows are joined by shuffle instead of broadcast.
-MAX_BROADCAST_PROFILE_ROWS = 2_000_000
-
 
 def trigrams(text: Column | str) -> Column:
     """Character trigrams of the space-padded lower-case letter runs of ``text``; null gives []."""
@@ -47,7 +44,6 @@ class LanguageProfiles:
     grams: DataFrame
     floor: dict[str, float]
     log_prior: dict[str, float]
-    rows: int
 
 
 def normalized_label(lang: Column | str = "lang") -> Column:
@@ -73,7 +69,7 @@ def fit(samples: DataFrame, text_col: str = "text", label_col: str = "lang") ->
     total_col = F.create_map(*[x for lang in LANGUAGES for x in (F.lit(lang), F.lit(float(totals.get(lang, 0))))])
     grams = counts.select("gram", "lang", (F.log((F.col("n") + 1) / (total_col[F.col("lang")] + F.lit(float(v))))
                                            - floor_col[F.col("lang")]).alias("d"))
-    return LanguageProfiles(grams=grams, floor=floor, log_prior=log_prior, rows=counts.count())
+    return LanguageProfiles(grams=grams, floor=floor, log_prior=log_prior)
 
 
 def detect(profiles: LanguageProfiles, docs: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
@@ -87,10 +83,7 @@ def detect(profiles: LanguageProfiles, docs: DataFrame, id_col: str, text_col: s
     # its size would rebuild the whole list for every exploded row.
     grams = docs.select(id_col, trigrams(text_col).alias("_g"))
     exploded = grams.select(id_col, F.size("_g").alias("k"), F.explode_outer("_g").alias("gram"))
-    table = profiles.grams
-    if profiles.rows <= MAX_BROADCAST_PROFILE_ROWS:
-        table = F.broadcast(table)
-    joined = exploded.join(table, "gram", "left")
+    joined = exploded.join(profiles.grams, "gram", "left")
     sums = joined.groupBy(id_col).agg(
         F.max("k").alias("k"),
         *[F.sum(F.when(F.col("lang") == lang, F.col("d"))).alias(f"_s_{lang}") for lang in LANGUAGES])

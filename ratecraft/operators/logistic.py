@@ -29,10 +29,6 @@ from ratecraft.operators.naive_bayes import SCORE_DIGITS
 STEPS = 10
 RATE = 0.001
 
-# Partial gradients (numbers over all partitions) up to this many are summed
-# on the driver; beyond it they are summed by an aggregate first.
-MAX_COLLECTED_PARTIALS = 2_000_000
-
 
 def feature_rows(features: DataFrame, ids: DataFrame, id_col: str = "review_id") -> DataFrame:
     """``(id, places, weights)`` for every id, with empty arrays for reviews without features."""
@@ -122,11 +118,6 @@ def gradient(design_rows: DataFrame, labels, beta: np.ndarray, n_features: int)
 
     parts = design_rows.select("classes", "label", "places", "weights").mapInPandas(partial, "j int, g array<double>")
     grad = np.zeros((n_labels, width))
-    if design_rows.rdd.getNumPartitions() * n_labels * width <= MAX_COLLECTED_PARTIALS:
-        # Few partitions: their partial blocks are small enough to add up here.
-        for r in parts.collect():
-            grad[r["j"]] += np.asarray(r["g"])
-        return grad
     sums = (parts.select("j", F.posexplode("g").alias("pos", "v"))
             .groupBy("j", "pos").agg(F.sum("v").alias("v")).collect())
     for r in sums:

@@ -87,14 +87,9 @@ def fit(train: DataFrame, text_col: str = "clean_text") -> NaiveBayesModel:
     return NaiveBayesModel(classes=classes, words=words, vocabulary=vocabulary)
 
 
-MAX_LABELS = 64
-
-
 def trained_labels(class_table: DataFrame) -> list[tuple[int, int]]:
     """The (classes, label) pairs of a class table; a handful by construction."""
-    rows = class_table.select("classes", "label").limit(MAX_LABELS + 1).collect()
-    if len(rows) > MAX_LABELS:
-        raise ValueError("too many labels for a rating model")
+    rows = class_table.select("classes", "label").collect()
     return sorted((r["classes"], r["label"]) for r in rows)
 
 

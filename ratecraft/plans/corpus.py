@@ -67,9 +67,8 @@ def stem_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def lemmatize_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Non-stop words of every review replaced by their lemma where the table has one."""
-    mapping = C.lemma_map(read_table(spark, folder, "lemma"))
-    tokens = C.without_stop_words(_review(spark, folder), stop_words(spark, folder))
-    return tokens.select("review_id", F.array_join(C.lemmatize("tokens", mapping), " ").alias("lemma_text"))
+    tokens = C.without_stop_words(_review(spark, folder), stop_words(spark, folder)).select("review_id", "tokens").distinct()
+    return C.with_lemmas(tokens, read_table(spark, folder, "lemma")).select("review_id", F.array_join("lemmas", " ").alias("lemma_text"))
 
 
 LEMMATIZE_CORPUS_SQL = """

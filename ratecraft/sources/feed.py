@@ -2,12 +2,13 @@
 
 Each delivery carries a JSON payload. It is parsed with a declared schema in
 which every field is text, so a rating given as ``"4"``, ``4`` or ``4.0``
-arrives as the text it was written as, and malformed JSON lands in a
-corrupt-record column. Checks run in a fixed order; the first failure is the
+arrives as the text it was written as. A strict parse of the same payload tells
+whether it is exactly one JSON object, and which fields are strings. Checks run in a fixed order; the first failure is the
 delivery's rejection reason:
 
-* ``unparsable``: null, empty, cut short, or not a JSON object;
-* ``missing_review_id``: no non-empty ``review_id``;
+* ``unparsable``: null, empty, cut short, not a JSON object, followed by other
+  text, or an object that repeats a key;
+* ``missing_review_id``: ``review_id`` is not a non-empty string;
 * ``bad_stars``: the rating's text does not start with a digit 1 to 5.
 """
 
@@ -39,10 +40,20 @@ def parse(feed: DataFrame) -> DataFrame:
     """One row per delivery with the parsed fields, ``valid`` and ``reason``."""
     j = F.from_json(F.col("payload"), PAYLOAD_SCHEMA,
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    df = feed.select("feed_offset", "arrived_at", "channel", "payload", j.alias("j"))
+    # Within brackets, text after the object makes the array longer or breaks it.
+    strict = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    df = feed.select("feed_offset", "arrived_at", "channel", "payload", j.alias("j"), strict.alias("v"))
+
+    def kind(path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get("v", path, "variant"))
+
+    def string(name: str) -> Column:
+        return F.when(kind(f"$[0].{name}") == "STRING", F.col(f"j.{name}"))
+
     first = F.substring(F.col("j.stars"), 1, 1)
-    unparsable = F.col("j").isNull() | F.col(f"j.{_CORRUPT}").isNotNull()
-    no_id = F.coalesce(F.length(F.col("j.review_id")) == 0, F.lit(True))
+    one_object = F.coalesce(kind("$[0]").startswith("OBJECT"), F.lit(False)) & F.try_variant_get("v", "$[1]", "variant").isNull()
+    unparsable = F.col("j").isNull() | F.col(f"j.{_CORRUPT}").isNotNull() | ~one_object
+    no_id = F.coalesce(F.length(string("review_id")) == 0, F.lit(True))
     bad_stars = ~F.coalesce(first.isin("1", "2", "3", "4", "5"), F.lit(False))
     reason = (F.when(unparsable, F.lit("unparsable"))
               .when(no_id, F.lit("missing_review_id"))
@@ -50,12 +61,12 @@ def parse(feed: DataFrame) -> DataFrame:
     ok = ~unparsable
     return df.select(
         "feed_offset", "arrived_at", "channel",
-        F.when(ok, F.col("j.review_id")).alias("review_id"),
-        F.when(ok, F.col("j.user_id")).alias("user_id"),
-        F.when(ok, F.col("j.business_id")).alias("business_id"),
+        F.when(ok, string("review_id")).alias("review_id"),
+        F.when(ok, string("user_id")).alias("user_id"),
+        F.when(ok, string("business_id")).alias("business_id"),
         F.when(ok & ~bad_stars, first.cast("int")).alias("stars"),
         F.when(ok, F.try_to_date(F.col("j.date"), "yyyy-MM-dd")).alias("date"),
-        F.when(ok, F.col("j.text")).alias("text"),
+        F.when(ok, string("text")).alias("text"),
         reason.isNull().alias("valid"),
         reason.alias("reason"),
         "payload",

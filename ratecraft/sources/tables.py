@@ -67,40 +67,14 @@ SCHEMAS = {
     "lemma": LEMMA_SCHEMA,
 }
 
-# Word lists are small fixed tables that travel to every task as literals.
-# Refuse anything that is not plainly a word list.
-MAX_WORD_LIST = 100_000
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Id columns that the text tables are spread by when their scan is narrower
-# than the cluster (see spread_by_key).
-SPREAD_KEYS = {"review": "review_id", "review_feed": "feed_offset", "lang_sample": "sample_id"}
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with the table's declared schema."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    key = SPREAD_KEYS.get(name)
-    return spread_by_key(df, key) if key else df
-
-
-def spread_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when its scan has fewer splits than the cluster has cores.
-
-    A file written as one Parquet row group is read by a single task, which
-    would then run all text processing alone. Spreading it by its id lets
-    every core work, and the later dedup by the same id reuses the
-    partitioning instead of shuffling again. A scan that is already wide (the
-    normal case for large inputs) is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
@@ -113,19 +87,9 @@ def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def businesses(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "business")
-
-
-def reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "review")
-
-
 def word_list(df: DataFrame, column: str = "word") -> list[str]:
-    """Collect a small word list (stop words), refusing one that is not small."""
-    rows = df.select(column).where(df[column].isNotNull()).distinct().limit(MAX_WORD_LIST + 1).collect()
-    if len(rows) > MAX_WORD_LIST:
-        raise ValueError(f"word list has more than {MAX_WORD_LIST} entries")
+    """The words of a fixed list, such as stop words, which travels to every task as literals."""
+    rows = df.select(column).where(df[column].isNotNull()).distinct().collect()
     return sorted(r[0] for r in rows)
 
 

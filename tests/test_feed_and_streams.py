@@ -53,6 +53,11 @@ PAYLOADS = [
     "review_id=a9 stars=3",
     "[1, 2]",
     '{"review_id": "a10", "stars": 1, "client": {"os": "x"}, "useful": 3, "date": "bad"}',
+    "{'review_id': 'a11', 'stars': 4}",
+    '{"review_id": 12, "stars": 4}',
+    '{"review_id": "a13", "stars": 4, "text": 7}',
+    '{"review_id": "a14", "stars": 4} and more',
+    '{"review_id": "a15", "stars": 4}, {"review_id": "a16", "stars": 4}',
 ]
 
 

@@ -43,6 +43,17 @@ def test_stemmer_reproduces_paper_examples():
         assert porter.stem(word) == stem, word
 
 
+def test_stemmer_takes_very_long_words():
+    assert len(porter.stem("y" * 5000)) >= 4999
+
+
+def test_lemma_table_may_be_large(spark):
+    lemma = spark.range(120_000).selectExpr("'w' || id AS word", "'l' || id AS lemma")
+    rows = spark.createDataFrame([("a", ["w7", "other", "w119999", "w7"]), ("b", []), (None, ["w1"])], "review_id string, tokens array<string>")
+    found = {r.review_id: (r.tokens, r.lemmas) for r in C.with_lemmas(rows, lemma).collect()}
+    assert found == {"a": (["w7", "other", "w119999", "w7"], ["l7", "other", "l119999", "l7"]), "b": ([], []), None: (["w1"], ["l1"])}
+
+
 def test_cleaning_keeps_order_repeats_and_empty_rows(spark):
     # Made-up review texts for the test: accents, digits, apostrophes, all capitals, null and blank.
     rows = [("a", "The FOOD was GREAT, great!! Café 10/10"), ("b", None), ("c", "   "),
