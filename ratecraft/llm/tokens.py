@@ -25,7 +25,7 @@ from ratecraft.llm.words import words_of
 from ratecraft.session import ship_package
 
 #: Distinct parts a task keeps; the table starts anew beyond it. Bounds memory, changes no result.
-TABLE_SIZE = 1_000_000
+TABLE_SIZE = 400_000
 
 #: The split of byte-level vocabularies into pre-tokens.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
