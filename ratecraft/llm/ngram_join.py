@@ -22,8 +22,9 @@ from ratecraft.session import ship_package
 
 #: Fragments in which the overlap of a pair is counted.
 PARTS = 4
-#: Sets that share a segment are compared pair by pair up to this many, and through a common hub beyond it.
-FEW = 64
+#: Sets that share a segment are compared pair by pair up to this many, and through a common hub beyond
+#: it. What hubs leave open are small groups; the number grows with every level, so that levels end soon.
+FEW, FEW_GROWTH = 16, 8
 #: Ratio between the bounds of neighbouring size classes; the sets of a class are cut alike.
 CLASS_RATIO = 1.5
 #: Segments beyond the number of n-grams that may differ, so that an untouched one is not empty.
@@ -106,6 +107,7 @@ class _Join:
     def __init__(self, sets: DataFrame, threshold: float) -> None:
         self.sets, self.threshold = sets, threshold
         self.weight: DataFrame | None = None
+        self.few = FEW
 
     def similar(self, size_a: str | Column, size_b: str | Column, shared: str | Column) -> Column:
         """Whether shared / union reaches the threshold, in whole numbers."""
@@ -123,7 +125,8 @@ class _Join:
 
     def level(self, members: DataFrame, pairs: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Links found among ``members`` (bucket, node, size, n) and ``pairs`` (a, b); what is left to compare."""
-        few, many = members.filter(F.col("n") <= FEW), stored(members.filter(F.col("n") > FEW), "crowded_segments")
+        few, many = members.filter(F.col("n") <= self.few), stored(members.filter(F.col("n") > self.few), "crowded_segments")
+        self.few *= FEW_GROWTH
         near = self.similar("size_a", "size_b", F.least("size_a", "size_b"))
         direct = (few.select("bucket", F.col("node").alias("a"), F.col("size").alias("size_a"))
                   .join(few.select("bucket", F.col("node").alias("b"), F.col("size").alias("size_b")), "bucket")
@@ -171,11 +174,11 @@ def near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_col:
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     known = stored(_mapped(rows, lambda ids, s: [ids, _signed(s.names), pa.array(s.sizes)], f"id {kind}, node long, size long", words), "set_names")
-    classes = stored(known.filter("size > 0 and id is not null").groupBy("node").agg(F.min("id").alias("id")), "set_classes")
+    classes = stored(known.filter("size > 0 and id is not null").groupBy("node").agg(F.min("id").alias("id"), F.max("size").alias("size")), "set_classes")
 
     def segments(ids: pa.Array, s: Sets) -> list[pa.Array]:
         names, doc = s.segments(threshold)
-        return [_signed(names), _signed(s.names[doc]), pa.array(s.sizes[doc])]
+        return [_signed(names), _signed(s.names[doc])]
 
     def parts(ids: pa.Array, s: Sets) -> list[pa.Array]:
         part = (s.grams >> np.uint64(32)) * np.uint64(PARTS) >> np.uint64(32)
@@ -183,9 +186,9 @@ def near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_col:
         lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), _signed(s.grams))
         return [_signed(np.repeat(s.names, PARTS)), pa.array(np.tile(np.arange(PARTS), len(s.sizes))), lists, pa.array(np.repeat(s.sizes, PARTS))]
 
-    found = _mapped(rows.filter(F.col("id").isNotNull()), segments, "bucket long, node long, size long", words)
+    found = _mapped(rows.filter(F.col("id").isNotNull()), segments, "bucket long, node long", words)
     shared = found.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a != b").select("bucket")
-    members = stored(with_partners(stored(found.join(shared, "bucket").distinct(), "shared_segments")), "shared_segments")
+    members = stored(with_partners(stored(found.join(shared, "bucket").distinct(), "shared_segments").join(classes.select("node", "size"), "node")), "shared_segments")
     compared = classes.join(members.select("node").distinct(), "node").select("id")
     sets = stored(_mapped(rows.join(compared, "id"), parts, "node long, part long, grams array<long>, size long", words).dropDuplicates(["node", "part"]),
                   "compared_sets")
