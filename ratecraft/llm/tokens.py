@@ -25,7 +25,7 @@ from ratecraft.llm.words import words_of
 from ratecraft.session import ship_package
 
 #: Distinct parts a task keeps; the table starts anew beyond it. Bounds memory, changes no result.
-TABLE_SIZE = 400_000
+TABLE_SIZE = 200_000
 
 #: The split of byte-level vocabularies into pre-tokens.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -167,7 +167,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, id_col: str = "doc_id") -> D
         size = tokenizer.get_vocab_size(with_added_tokens=True)
         pieces = pa.array([tokenizer.id_to_token(i) for i in range(size)], pa.large_string())
         for batch in batches:
-            for part in (batch.slice(k, 1000) for k in range(0, len(batch), 1000)):
+            for part in (batch.slice(k, 200) for k in range(0, len(batch), 200)):
                 ids = part.column(1)
                 lists = pa.LargeListArray.from_arrays(
                     pa.array(ids.offsets.to_numpy().astype(np.int64) - ids.offsets[0].as_py()), pieces.take(ids.flatten()))
