@@ -1,9 +1,8 @@
 """Similarity join of documents by the Jaccard index of their word n-grams.
 
 The global order of n-grams (by hash) is cut into fragments, and with it every
-document's set into segments. Similar sets differ in so few n-grams that at
-least one segment is untouched, so only documents that share a whole segment are
-compared. Overlaps are counted fragment by fragment and summed per pair.
+document's set into segments. Similar sets differ in so few n-grams that some
+segment is untouched, so only documents that share a whole segment are compared. Overlaps are counted fragment by fragment and summed per pair.
 """
 
 from __future__ import annotations
@@ -27,8 +26,8 @@ PARTS = 4
 FEW, FEW_GROWTH = 16, 8
 #: Ratio between the bounds of neighbouring size classes; the sets of a class are cut alike.
 CLASS_RATIO = 1.5
-#: Segments beyond the number of n-grams that may differ, so that an untouched one is not empty.
-SPARE = 4
+#: Highest chance that a pair at the threshold shares no whole segment.
+MISS = 1e-9
 
 
 class Sets:
@@ -60,12 +59,12 @@ class Sets:
         above = size_class(np.floor(self.sizes / threshold + 1e-9))
         names, docs = [], []
         for classes, chosen in ((own, self.sizes > 0), (above, above > own)):
-            differing = np.floor(2 * np.floor(CLASS_RATIO ** classes + 1e-9) * (1 - threshold) / (1 + threshold) + 1e-9)
-            chosen = (chosen & (differing > 0))[self.doc]  # where nothing may differ, equal sets share their name
+            cuts = segment_counts(threshold, int(classes.max(initial=0)))[classes]
+            chosen = (chosen & (cuts > 0))[self.doc]  # where nothing may differ, equal sets share their name
             grams, doc = self.grams[chosen], self.doc[chosen]
             if not len(grams):
                 continue
-            fragment = (grams >> np.uint64(32)) * (differing[doc] + SPARE).astype(np.uint64) >> np.uint64(32)
+            fragment = (grams >> np.uint64(32)) * cuts[doc] >> np.uint64(32)
             first = np.flatnonzero(np.append(True, (fragment[1:] != fragment[:-1]) | (doc[1:] != doc[:-1])))
             content = np.add.reduceat(mix(grams), first)
             place = mix(fragment[first] * np.uint64(1 << 16) + classes[doc[first]].astype(np.uint64))
@@ -80,6 +79,27 @@ def size_class(sizes: np.ndarray) -> np.ndarray:
     return np.searchsorted(bounds, sizes)
 
 
+def segment_counts(threshold: float, last: int) -> np.ndarray:
+    """For size classes 0 to ``last``, the fewest segments for which ``MISS`` holds; 0 where similar sets are equal.
+
+    Hashes spread n-grams evenly over m fragments. If d n-grams differ and c are
+    common, a pair shares no segment only if every common one falls into a
+    fragment that a differing one touches. The chance is at most (d / m) ** c,
+    and at most exp(-m * q ** d * (1 - q ** c)) with q = 1 - 1 / m.
+    """
+    counts = np.zeros(last + 1, np.uint64)
+    for k in range(last + 1):
+        d = np.floor(2 * np.floor(CLASS_RATIO ** k + 1e-9) * (1 - threshold) / (1 + threshold) + 1e-9)
+        if d:
+            c = d * threshold / (1 - threshold)
+            enough = np.ceil(d * MISS ** (-1 / c))
+            m = np.unique(np.geomspace(2, enough, 500).round())
+            q = 1 - 1 / m
+            fewer = m[m * q ** d * (1 - q ** c) >= -np.log(MISS)]
+            counts[k] = min(enough, fewer.min(initial=enough))
+    return counts
+
+
 def _mapped(docs: DataFrame, columns, schema: str, n: int) -> DataFrame:
     """``columns(ids, sets)`` of every slice of (id, text)."""
     names = [f.split()[0] for f in schema.split(", ")]
@@ -176,8 +196,12 @@ def near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_col:
     known = stored(_mapped(rows, lambda ids, s: [ids, _signed(s.names), pa.array(s.sizes)], f"id {kind}, node long, size long", words), "set_names")
     classes = stored(known.filter("size > 0 and id is not null").groupBy("node").agg(F.min("id").alias("id"), F.max("size").alias("size")), "set_classes")
 
+    seen: set[int] = set()  # every task has its own; equal sets are cut once in each
+
     def segments(ids: pa.Array, s: Sets) -> list[pa.Array]:
+        new = np.array([not (name in seen or seen.add(name)) for name in s.names.tolist()], bool)
         names, doc = s.segments(threshold)
+        names, doc = names[new[doc]], doc[new[doc]]
         return [_signed(names), _signed(s.names[doc])]
 
     def parts(ids: pa.Array, s: Sets) -> list[pa.Array]:
@@ -186,7 +210,7 @@ def near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_col:
         lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), _signed(s.grams))
         return [_signed(np.repeat(s.names, PARTS)), pa.array(np.tile(np.arange(PARTS), len(s.sizes))), lists, pa.array(np.repeat(s.sizes, PARTS))]
 
-    found = _mapped(rows.filter(F.col("id").isNotNull()), segments, "bucket long, node long", words)
+    found = _mapped(rows.filter(F.col("id").isNotNull()), segments, "bucket long, node long", words).repartition("bucket")  # one shuffle for both uses
     shared = found.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a != b").select("bucket")
     members = stored(with_partners(stored(found.join(shared, "bucket").distinct(), "shared_segments").join(classes.select("node", "size"), "node")), "shared_segments")
     compared = classes.join(members.select("node").distinct(), "node").select("id")
