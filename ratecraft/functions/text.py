@@ -64,12 +64,6 @@ def with_adjacent_pairs(df: DataFrame, input_col: str, output_col: str) -> DataF
     return NGram(n=2, inputCol=input_col, outputCol=output_col).transform(df)
 
 
-def adjacent_pairs(tokens: Column) -> Column:
-    """Terms ``'w1 w2'`` for each pair of adjacent tokens; fewer than two tokens give []."""
-    n = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.zip_with(F.slice(tokens, 1, n), F.slice(tokens, 2, n), lambda a, b: F.concat_ws(" ", a, b))
-
-
 @F.pandas_udf(T.StringType())
 def _stem_and_join_udf(tokens: pd.Series) -> pd.Series:
     return porter.stem_and_join_series(tokens)
@@ -90,8 +84,3 @@ def stem_word(word: Column) -> Column:
     """Porter stem of one word per row."""
     ship_package()
     return _stem_word_udf(word)
-
-
-def stem_tokens(tokens: Column) -> Column:
-    """Porter stems of a token list, as a list."""
-    return F.filter(F.split(stem_and_join(tokens), " "), lambda w: w != F.lit(""))

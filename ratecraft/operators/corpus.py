@@ -139,8 +139,8 @@ def length_quantiles(review: DataFrame, quantiles=(0.5, 0.9, 0.99), accuracy: in
     ``percentile_approx`` merges per-partition summaries, so a large star does
     not gather its rows in one task; rank error is at most rows / accuracy.
     """
-    rows = (review.select("review_id", "stars", "text").where(F.col("text").isNotNull())
-            .distinct().select("stars", F.length("text").alias("len")))
+    rows = (review.where(F.col("text").isNotNull())
+            .select("review_id", "stars", F.length("text").alias("len")).distinct())
     agg = rows.groupBy("stars").agg(F.count("*").cast("bigint").alias("rows"),
                                    F.percentile_approx("len", list(quantiles), accuracy).alias("est"))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])

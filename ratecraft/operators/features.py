@@ -43,12 +43,6 @@ def ngram_counts(terms: DataFrame, id_col: str = "review_id") -> DataFrame:
             .groupBy(id_col, "term").agg(F.count("*").cast("bigint").alias("n")))
 
 
-def document_frequencies(counts: DataFrame) -> DataFrame:
-    """``(term, df, total)`` over the reviews in ``counts``."""
-    return counts.groupBy("term").agg(F.count("*").cast("bigint").alias("df"),
-                                      F.sum("n").cast("bigint").alias("total"))
-
-
 def term_frequencies(terms: DataFrame) -> DataFrame:
     """``(term, df, total)`` straight from ``(id, terms)`` lists, one row per review.
 

@@ -18,8 +18,7 @@ that order can ever be among a query's ``K`` nearest. The job:
 
 1. joins queries to same-length training rows (an equi-join on length) and
    ranks them per query by (distance, id);
-2. numbers the first ``K`` training rows by (length, id) -- a bounded set,
-   broadcast -- and, for each query, explodes exactly the positions it needs
+2. numbers the first ``K`` training rows by (length, id) and, for each query, explodes exactly the positions it needs
    from that set and equi-joins them.
 
 Each query thus emits at most ``K`` rows plus its same-length pairs, and no
@@ -34,7 +33,7 @@ from math import floor, isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratecraft.operators.sampling import smallest_per_group
+from ratecraft.session import materialize
 
 
 def distance(a: Column, b: Column) -> Column:
@@ -64,12 +63,14 @@ def _positions(start: Column, count: Column) -> Column:
     return F.when(count > 0, F.sequence(start, start + count - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def _first_rows(train: DataFrame, k: int) -> DataFrame:
-    """``(gpos, train_id, tlen, labels...)``: the first ``k`` training rows by (length, id)."""
-    keyed = train.withColumn("_all", F.lit(0))
-    first = smallest_per_group(keyed, "_all", "tlen", "train_id", k).drop("_all")
+def first_rows(train: DataFrame, k: int) -> DataFrame:
+    """``(gpos, train_id, tlen, labels...)``: the first ``k`` training rows by (length, id), stored for reuse.
+
+    Every partition keeps its own first ``k`` rows before they are merged.
+    """
+    first = train.withColumn("tlen", F.length("ttext")).drop("ttext").orderBy("tlen", "train_id").limit(k)
     # At most k rows: numbering them in one ordered pass is bounded work.
-    return first.withColumn("gpos", F.row_number().over(Window.orderBy("tlen", "train_id")))
+    return materialize(first.withColumn("gpos", F.row_number().over(Window.orderBy("tlen", "train_id"))))
 
 
 def _below_table(first: DataFrame) -> DataFrame:
@@ -87,10 +88,12 @@ def _below_table(first: DataFrame) -> DataFrame:
     return rows
 
 
-def neighbours(queries: DataFrame, train: DataFrame, k: int, label_cols: tuple[str, ...] = ("label5",)) -> DataFrame:
+def neighbours(queries: DataFrame, train: DataFrame, k: int, label_cols: tuple[str, ...] = ("label5",),
+               first: DataFrame | None = None) -> DataFrame:
     """The ``k`` nearest training rows of every query.
 
     ``queries``: ``(query_id, qtext)``; ``train``: ``(train_id, ttext, *label_cols)``.
+    ``first`` may hold the result of :func:`first_rows` for the same ``train`` and ``k``.
     Returns ``(query_id, rank, train_id, distance, *label_cols)``.
     """
     k = max(int(k), 1)
@@ -107,11 +110,11 @@ def neighbours(queries: DataFrame, train: DataFrame, k: int, label_cols: tuple[s
                                           F.count_if(F.col("distance") == F.col("qlen")).alias("m"))
 
     # 2. Positions needed from the first k rows by (length, id).
-    first = _first_rows(t.drop("ttext"), k).cache()
+    first = first_rows(train.select("train_id", "ttext", *label_cols), k) if first is None else first
     n_first = first.count()
     below = _below_table(first)
     stats = (q.select("query_id", "qlen").join(counts, "query_id", "left").fillna(0, subset=["a", "m"])
-             .join(F.broadcast(below), "qlen", "left")
+             .join(below, "qlen", "left")
              .select("query_id", "qlen", "a", "m",
                      F.coalesce("below", F.lit(n_first)).alias("below"),
                      F.coalesce("same", F.lit(0)).alias("same")))
@@ -127,7 +130,7 @@ def neighbours(queries: DataFrame, train: DataFrame, k: int, label_cols: tuple[s
     longer = stats.select("query_id", "qlen", F.explode(_positions(start4, n4)).alias("gpos"),
                           (F.col("a") + F.col("below") + F.col("m") - start4 + 1).alias("offset"))
     picks = shorter.unionByName(longer)
-    fixed = (picks.join(F.broadcast(first), "gpos")
+    fixed = (picks.join(first, "gpos")
              .select("query_id", (F.col("offset") + F.col("gpos")).alias("rank"), "train_id",
                      F.greatest(F.col("qlen"), F.col("tlen")).alias("distance"), *label_cols))
 

@@ -165,8 +165,3 @@ def predict(margin_rows: DataFrame, id_col: str = "review_id") -> DataFrame:
     """``(id, classes, predicted)``: the largest margin rounded to 9 places, ties to the lowest label."""
     key = F.struct(F.round("margin", SCORE_DIGITS), -F.col("label"))
     return margin_rows.groupBy(id_col, "classes").agg(F.max_by("label", key).alias("predicted"))
-
-
-def schema_of_table() -> T.StructType:
-    return T.StructType([T.StructField("classes", T.IntegerType()), T.StructField("label", T.IntegerType()),
-                         T.StructField("term", T.StringType()), T.StructField("beta", T.DoubleType())])

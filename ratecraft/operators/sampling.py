@@ -20,12 +20,8 @@ from pyspark.sql import functions as F
 from ratecraft.functions import labels as L
 
 _LEVEL_BITS = 16
-
-
-def weighted_test_flag(u: Column | str, train_fraction: float) -> Column:
-    """A row is a test row when its hash fraction is at least the training share."""
-    col = F.col(u) if isinstance(u, str) else u
-    return col >= F.lit(float(train_fraction))
+#: Slices in which rows tied at a cut-off length are ranked first.
+_TIE_SLICES = 64
 
 
 def weighted_split(ids: DataFrame, fractions=(0.8, 0.999)) -> DataFrame:
@@ -103,11 +99,11 @@ def smallest_per_group(df: DataFrame, group: str, length: str, key: str, n: int)
     tagged = df.join(F.broadcast(cut), group, "left")
     below = tagged.where(F.col("_cut_len").isNull() | (F.col(length) < F.col("_cut_len")))
     at_cut = tagged.where(F.col(length) == F.col("_cut_len"))
-    ranked = at_cut.withColumn("_rn", F.row_number().over(Window.partitionBy(group).orderBy(key)))
-    # The literal bound lets Spark keep only n rows per group in each
-    # partition before the shuffle, so a long run of tied lengths never
-    # reaches one task whole; the per-group need then cuts exactly.
-    tied = ranked.where(F.col("_rn") <= n).where(F.col("_rn") <= F.col("_need")).drop("_rn")
+    # Ranked in slices first, so that of many tied rows at most n a slice reach the group's task.
+    slices = Window.partitionBy(group, F.pmod(F.xxhash64(key), F.lit(_TIE_SLICES))).orderBy(key)
+    ahead = at_cut.withColumn("_rn", F.row_number().over(slices)).where(F.col("_rn") <= n)
+    ranked = ahead.withColumn("_rn", F.row_number().over(Window.partitionBy(group).orderBy(key)))
+    tied = ranked.where(F.col("_rn") <= F.col("_need")).drop("_rn")
     return below.unionByName(tied).drop("_cut_len", "_need")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators import corpus as C
 from ratecraft.plans.corpus_cache import labelled_corpus
+from ratecraft.plans.reports import write_city_extracts
 from ratecraft.session import materialize, output_folder
 from ratecraft.sources.csv_files import read_extract_rows, write_csv
 from ratecraft.sources.tables import read_table, stop_words
@@ -59,6 +60,13 @@ def clean_extract(spark: SparkSession, extract_path: str, words: list[str]) -> D
     return C.clean_corpus(rows, words)
 
 
+def clean_city_extracts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the restaurant reviews of the extract cities as CSV, then clean the written files."""
+    path = out_dir or output_folder(spark, "clean_city_extracts")
+    write_city_extracts(spark, folder, path)
+    return clean_extract(spark, path, stop_words(spark, folder))
+
+
 def stem_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct non-stop word stemmed once, with its occurrences."""
     tokens = C.without_stop_words(_review(spark, folder), stop_words(spark, folder))

@@ -31,8 +31,3 @@ def append_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The review corpus with every ratable new delivery appended, duplicates kept."""
     parsed = FD.parse(read_table(spark, folder, "review_feed"))
     return FD.append(read_table(spark, folder, "review"), parsed)
-
-
-def ratable_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid deliveries with visible text, the rows that new-review rating works on."""
-    return FD.ratable(FD.parse(read_table(spark, folder, "review_feed")))

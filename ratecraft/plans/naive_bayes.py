@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators import naive_bayes as NB
+from ratecraft.operators.corpus import with_labels
 from ratecraft.operators.evaluation import accuracy
 from ratecraft.plans.corpus_cache import labelled_corpus
+from ratecraft.sources.tables import read_table
 
 TRAIN_FRACTION = 0.8
 
@@ -32,8 +34,11 @@ def _fitted(spark, folder):
 
 def class_priors(spark: SparkSession, folder: str) -> DataFrame:
     """Unsmoothed share of training reviews per class, for three and five classes."""
-    _, model, _, _ = _fitted(spark, folder)
-    return model.classes.select("classes", "label", "rows", "prior")
+    reviews = read_table(spark, folder, "review").select("review_id", "stars").distinct()
+    train, _ = split_long(with_labels(reviews), text_col="stars")  # labels need no text
+    counts = train.groupBy("classes", "label").agg(F.count("*").cast("bigint").alias("rows"))
+    totals = counts.groupBy("classes").agg(F.sum("rows").alias("total"))
+    return counts.join(totals, "classes").select("classes", "label", "rows", (F.col("rows") / F.col("total")).alias("prior"))
 
 
 def class_word_counts(spark: SparkSession, folder: str) -> DataFrame:

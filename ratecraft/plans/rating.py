@@ -38,6 +38,7 @@ class RatingModels:
     nb: NB.NaiveBayesModel
     tfidf: FT.TfidfModel
     logistic: LR.LogisticModel
+    first: DataFrame | None = None
 
     @classmethod
     def train(cls, spark: SparkSession, folder: str) -> "RatingModels":
@@ -92,12 +93,14 @@ class RatingModels:
 
     @classmethod
     def stored_or_trained(cls, spark: SparkSession, folder: str, path: str) -> "RatingModels":
-        """Load the models stored at ``path``, training and storing them first if absent."""
-        from ratecraft.streaming.batches import path_exists
+        """Load the models stored below ``path``, training and storing them first if no run completed that."""
+        from ratecraft.streaming.batches import complete_attempts, new_attempt
 
-        if not path_exists(spark, f"{path}/meta/_SUCCESS"):
-            cls.train(spark, folder).save(path)
-        return cls.load(spark, path)
+        done = complete_attempts(spark, path, marker="meta/_SUCCESS")
+        stored = done[0] if done else new_attempt(path)
+        if not done:
+            cls.train(spark, folder).save(stored)
+        return cls.load(spark, stored)
 
     def clean(self, deliveries: DataFrame) -> DataFrame:
         """``(feed_offset, review_id, clean_text)`` of ratable deliveries."""
@@ -116,7 +119,9 @@ class RatingModels:
     def knn(self, cleaned: DataFrame) -> DataFrame:
         """``(feed_offset, rating)`` against the whole corpus."""
         queries = cleaned.select(F.col("feed_offset").alias("query_id"), F.col("clean_text").alias("qtext"))
-        return KP.rate_texts(self.corpus, queries, self.n_corpus).withColumnRenamed("query_id", "feed_offset")
+        if self.first is None:  # the same for all deliveries, so found once for all micro-batches
+            self.first = KP.first_rows(self.corpus, self.n_corpus)
+        return KP.rate_texts(self.corpus, queries, self.n_corpus, self.first).withColumnRenamed("query_id", "feed_offset")
 
     def logistic_rating(self, cleaned: DataFrame) -> DataFrame:
         """``(feed_offset, rating)`` with the stored vocabulary and 5-class coefficients."""
@@ -125,15 +130,16 @@ class RatingModels:
         m = LR.margins(self.logistic, rows, self.spark, classes=5, id_col="feed_offset")
         return LR.predict(m, id_col="feed_offset").select("feed_offset", F.col("predicted").alias("rating"))
 
-    def rate_all(self, deliveries: DataFrame) -> DataFrame:
-        """``(feed_offset, review_id, nb_rating, knn_rating, lr_rating)`` for ratable deliveries."""
-        cleaned = self.clean(deliveries).cache()
-        out = (cleaned.select("feed_offset", "review_id")
-               .join(self.naive_bayes(cleaned).select("feed_offset", F.col("rating_standard").alias("nb_rating")),
-                     "feed_offset", "left")
-               .join(self.knn(cleaned).withColumnRenamed("rating", "knn_rating"), "feed_offset", "left")
-               .join(self.logistic_rating(cleaned).withColumnRenamed("rating", "lr_rating"), "feed_offset", "left"))
-        return out
+    def rate_all(self, cleaned: DataFrame) -> DataFrame:
+        """``(feed_offset, review_id, nb_rating, knn_rating, lr_rating)`` for the rows of :meth:`clean`.
+
+        Each model reads ``cleaned`` anew, so cache or store it first.
+        """
+        return (cleaned.select("feed_offset", "review_id")
+                .join(self.naive_bayes(cleaned).select("feed_offset", F.col("rating_standard").alias("nb_rating")),
+                      "feed_offset", "left")
+                .join(self.knn(cleaned).withColumnRenamed("rating", "knn_rating"), "feed_offset", "left")
+                .join(self.logistic_rating(cleaned).withColumnRenamed("rating", "lr_rating"), "feed_offset", "left"))
 
 
 def _deliveries(spark, folder):

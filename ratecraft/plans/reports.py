@@ -156,7 +156,7 @@ _GROWING_TABLES = ["business", "review", "review_feed", "lang_sample"]
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, distinct rows and columns of each growing input table.
 
-    Distinct rows are counted over a hash of the whole row; map columns, which
+    Distinct rows are counted by a SHA-256 of the whole row; map columns, which
     cannot be compared directly, are hashed through their JSON text with sorted
     keys. Each table is read once and counted in one aggregate.
     """
@@ -169,10 +169,10 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
                 cols.append(F.to_json(F.map_from_entries(F.array_sort(F.map_entries(F.col(field.name))))))
             else:
                 cols.append(F.col(field.name))
-        row_key = F.struct(*cols)
+        as_text = F.to_json(F.struct(*cols), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
         parts.append(df.agg(F.lit(name).alias("table_name"),
                             F.count("*").cast("bigint").alias("row_count"),
-                            F.count_distinct(row_key).cast("bigint").alias("distinct_rows"),
+                            F.count_distinct(F.sha2(as_text, 256)).cast("bigint").alias("distinct_rows"),
                             F.lit(len(df.columns)).cast("int").alias("column_count")))
     out = parts[0]
     for part in parts[1:]:

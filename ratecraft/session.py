@@ -8,6 +8,7 @@ notebooks) gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -77,6 +78,18 @@ def output_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, name: str, *inputs: str) -> str:
+    """The folder of a job that resumes: the same in every application for the same inputs.
+
+    Spark gives each application its own checkpoint folder, so this one lies beside
+    them, under ``ratecraft.output.dir`` or ``spark.checkpoint.dir``.
+    """
+    root = (spark.conf.get(OUTPUT_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+            or os.path.join(checkpoint_root(spark), "output"))
+    key = hashlib.sha256("\n".join(inputs).encode()).hexdigest()[:16]
+    return f"{root.rstrip('/')}/{name}/{key}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 

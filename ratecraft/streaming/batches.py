@@ -5,19 +5,20 @@ arrive; the file stream source picks up new files in arrival order and
 records its progress in the query's checkpoint, so a restarted query resumes
 after the last committed micro-batch.
 
-Every micro-batch writes its output into its own ``batch_id=<n>`` folder,
-once: a batch's output depends only on the batches before it, so a batch
-replayed after a failure finds its folder complete (a ``_SUCCESS`` marker)
-and writes nothing, and no earlier output is ever deleted. Readers take the
-union of the batch folders.
+Every micro-batch writes its output below its own ``batch_id=<n>`` folder. A
+batch's output depends only on the batches before it. Each attempt at writing
+it has a folder of its own, and readers take one complete attempt (with a
+``_SUCCESS`` marker) per batch. So a replayed batch writes nothing if its output
+is complete, half-written files are never read, and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratecraft.sources.tables import REVIEW_FEED_SCHEMA
@@ -54,14 +55,8 @@ def run_to_end(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None]
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``table/batch_id=<n>`` unless a completed attempt is there.
-
-    An attempt that failed before its commit leaves only Spark's hidden
-    staging folder, which readers ignore; the next attempt writes beside it.
-    """
-    folder = f"{table}/batch_id={batch_id}"
-    if not path_exists(df.sparkSession, f"{folder}/_SUCCESS"):
-        df.write.mode("append").parquet(folder)
+    """Write one micro-batch's rows below ``table/batch_id=<n>`` unless a complete attempt is there."""
+    write_once(df, f"{table}/batch_id={batch_id}")
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -69,44 +64,40 @@ def _fs_path(spark: SparkSession, path: str):
     return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
+def new_attempt(folder: str) -> str:
+    """A folder below ``folder`` that no other attempt uses."""
+    return f"{folder}/attempt={uuid.uuid4().hex}"
 
 
-def last_batch(spark: SparkSession, table: str) -> int | None:
-    """The largest batch id written under ``table``, or None."""
-    fs, p = _fs_path(spark, table)
-    if not fs.exists(p):
-        return None
-    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
-           if st.getPath().getName().startswith("batch_id=")]
-    return max(ids) if ids else None
+def complete_attempts(spark: SparkSession, folder: str, below: str = "", marker: str = "_SUCCESS") -> list[str]:
+    """Attempts that wrote their ``marker``, in order of their paths; ``below`` is a pattern of folders between."""
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    fs, pattern = _fs_path(spark, f"{literal}/{below}attempt=*/{marker}")
+    return sorted(status.getPath().toString().removesuffix(f"/{marker}") for status in fs.globStatus(pattern) or [])
 
 
-def write_version_once(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` to ``folder`` unless a complete copy is there; return the stored copy.
+def batches(spark: SparkSession, table: str) -> dict[int, str]:
+    """Batch ids written by :func:`write_batch`, each with the folder of one complete attempt."""
+    found: dict[int, str] = {}
+    for path in complete_attempts(spark, table, "batch_id=*/"):
+        found.setdefault(int(path.rsplit("batch_id=", 1)[1].split("/")[0]), path)
+    return found
 
-    Used for results determined by the committed batches alone: a rerun
-    that finds the version already written reads it instead of replacing
-    files another reader may hold open.
-    """
+
+def write_once(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` below ``folder`` unless a complete attempt is there; return the stored rows."""
     spark = df.sparkSession
-    if not path_exists(spark, f"{folder}/_SUCCESS"):
-        df.write.mode("append").parquet(folder)
-    return spark.read.parquet(folder)
+    done = complete_attempts(spark, folder)
+    path = done[0] if done else new_attempt(folder)
+    if not done:
+        df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType,
-                 before: int | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """All rows written by :func:`write_batch` (optionally of batches before ``before``).
 
     Returns an empty frame with ``schema`` when no batch has been written.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    if not path_exists(spark, table):
-        return spark.createDataFrame([], full).drop("batch_id")
-    rows = spark.read.schema(full).parquet(table)
-    if before is not None:
-        rows = rows.where(F.col("batch_id") < before)
-    return rows.drop("batch_id")
+    folders = [path for batch, path in batches(spark, table).items() if before is None or batch < before]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -14,11 +14,11 @@ from pyspark.sql import types as T
 
 from ratecraft.operators import business as biz
 from ratecraft.plans.rating import RatingModels
-from ratecraft.session import output_folder
+from ratecraft.session import lasting_folder, materialize
 from ratecraft.sources import feed as FD
-from ratecraft.sources.tables import read_table
-from ratecraft.streaming.batches import (feed_table_source, last_batch, read_batches, read_feed_stream, run_to_end,
-                                        write_batch, write_version_once)
+from ratecraft.sources.tables import read_table, table_version
+from ratecraft.streaming.batches import (batches, feed_table_source, read_batches, read_feed_stream, run_to_end, write_batch,
+                                        write_once)
 
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("feed_offset", T.LongType()),
@@ -45,12 +45,6 @@ def _quarantine(parsed: DataFrame, out: str, batch_id: int) -> None:
                 f"{out}/quarantine", batch_id)
 
 
-def _prepare(spark: SparkSession, folder: str, source: str | None, out_dir: str | None, name: str):
-    out = out_dir or output_folder(spark, name)
-    stream = read_feed_stream(spark, source or feed_table_source(folder))
-    return out, stream
-
-
 def merge_feed_reviews(spark: SparkSession, folder: str, source: str | None = None,
                        out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The review table with the feed upserted by review id (feed versions win).
@@ -62,8 +56,9 @@ def merge_feed_reviews(spark: SparkSession, folder: str, source: str | None = No
     one. The aggregate is combined map-side, so one shuffle of review ids
     merges both inputs, and repeated review rows collapse in the same step.
     """
-    out = out_dir or output_folder(spark, "merge_feed_reviews")
-    stream = read_feed_stream(spark, source or feed_table_source(folder), max_files_per_trigger)
+    source = source or feed_table_source(folder)
+    out = out_dir or lasting_folder(spark, "merge_feed_reviews", folder, source)
+    stream = read_feed_stream(spark, source, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = FD.parse(batch).cache()
@@ -85,8 +80,8 @@ def merge_feed_reviews(spark: SparkSession, folder: str, source: str | None = No
     merged = (stored.unionByName(fresh).groupBy("review_id")
               .agg(F.max_by(F.struct(*cols, "origin"), F.col("rank")).alias("m")))
     table = merged.select("review_id", *[F.col(f"m.{c}").alias(c) for c in cols], F.col("m.origin").alias("origin"))
-    version = last_batch(spark, f"{out}/changes")
-    return write_version_once(table, f"{out}/table/v={-1 if version is None else version}")
+    version = max(batches(spark, f"{out}/changes"), default=-1)
+    return write_once(table, f"{out}/table/v={version}_{table_version(spark, folder, 'review')}")
 
 
 COUNT_SCHEMA = T.StructType([
@@ -119,8 +114,9 @@ def stream_city_review_counts(spark: SparkSession, folder: str, source: str | No
     and late rows count in full. The counts are written per batch, and the
     newest version is the answer.
     """
-    out = out_dir or output_folder(spark, "stream_city_review_counts")
-    stream = read_feed_stream(spark, source or feed_table_source(folder), max_files_per_trigger)
+    source = source or feed_table_source(folder)
+    out = out_dir or lasting_folder(spark, "stream_city_review_counts", folder, source)
+    stream = read_feed_stream(spark, source, max_files_per_trigger)
     business = read_table(spark, folder, "business")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -133,10 +129,10 @@ def stream_city_review_counts(spark: SparkSession, folder: str, source: str | No
         write_batch(city_counts(FD.latest_per_review(log), business), f"{out}/counts", batch_id)
 
     run_to_end(stream, handle, f"{out}/checkpoint")
-    newest = last_batch(spark, f"{out}/counts")
-    if newest is None:
+    counts = batches(spark, f"{out}/counts")
+    if not counts:
         return spark.createDataFrame([], COUNT_SCHEMA)
-    return spark.read.schema(COUNT_SCHEMA).parquet(f"{out}/counts/batch_id={newest}")
+    return spark.read.schema(COUNT_SCHEMA).parquet(counts[max(counts)])
 
 
 RATING_SCHEMA = T.StructType([
@@ -168,7 +164,7 @@ def rate_review_batch(spark: SparkSession, folder: str, models: RatingModels | N
     models = models or RatingModels.train(spark, folder)
     parsed = FD.parse(read_table(spark, folder, "review_feed")).withColumn("payload_key", payload_key())
     firsts = first_per_payload(FD.ratable(parsed))
-    return models.rate_all(firsts).select(*RATING_SCHEMA.names)
+    return models.rate_all(materialize(models.clean(firsts))).select(*RATING_SCHEMA.names)
 
 
 def rate_review_stream(spark: SparkSession, folder: str, source: str | None = None,
@@ -184,19 +180,21 @@ def rate_review_stream(spark: SparkSession, folder: str, source: str | None = No
     log of payload hashes), rates the rest, and writes the ratings and the
     newly seen hashes under its batch id.
     """
-    out = out_dir or output_folder(spark, "rate_review_stream")
+    source = source or feed_table_source(folder)
+    out = out_dir or lasting_folder(spark, "rate_review_stream", folder, source)
     models = models or RatingModels.stored_or_trained(spark, folder, f"{out}/models")
-    stream = read_feed_stream(spark, source or feed_table_source(folder), max_files_per_trigger)
+    stream = read_feed_stream(spark, source, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = FD.parse(batch).withColumn("payload_key", payload_key()).cache()
         _quarantine(parsed, out, batch_id)
         seen = read_batches(spark, f"{out}/seen", SEEN_SCHEMA, before=batch_id)
         firsts = first_per_payload(FD.ratable(parsed)).join(seen, "payload_key", "left_anti").cache()
-        write_batch(models.rate_all(firsts).select(*RATING_SCHEMA.names), f"{out}/ratings", batch_id)
+        cleaned = models.clean(firsts).cache()
+        write_batch(models.rate_all(cleaned).select(*RATING_SCHEMA.names), f"{out}/ratings", batch_id)
         write_batch(firsts.select("payload_key"), f"{out}/seen", batch_id)
-        firsts.unpersist()
-        parsed.unpersist()
+        for used in (cleaned, firsts, parsed):
+            used.unpersist()
 
     run_to_end(stream, handle, f"{out}/checkpoint")
     return read_batches(spark, f"{out}/ratings", RATING_SCHEMA)

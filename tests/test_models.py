@@ -201,3 +201,23 @@ def test_logistic_gradient_and_fit_match_numpy(spark):
         beta = beta + 0.001 * grad
     fitted = LR.fit(design, labels, n_features, steps=3)
     assert np.allclose(fitted.beta, beta, atol=1e-9)
+
+
+def test_class_priors_match_the_trained_model(spark, sf):
+    from ratecraft.plans import naive_bayes as NP
+
+    got = {(r.classes, r.label): (r.rows, r.prior) for r in NP.class_priors(spark, sf).collect()}
+    model = {(r.classes, r.label): r.rows for r in NP.class_vocabulary_sizes(spark, sf).collect()}
+    assert {k: v[0] for k, v in got.items()} == model
+    for classes in (3, 5):
+        assert abs(sum(p for (c, _), (_, p) in got.items() if c == classes) - 1) < 1e-9
+
+
+def test_cleaned_city_extracts_equal_the_cleaned_corpus(spark, sf):
+    from ratecraft.plans import corpus as CP
+    from ratecraft.plans import reports as RP
+
+    got = {r.review_id: (r.stars, r.clean_text) for r in CP.clean_city_extracts(spark, sf).collect()}
+    ids = {r.review_id for r in RP.write_city_extracts(spark, sf).collect()}
+    corpus = {r.review_id: (r.stars, r.clean_text) for r in CP.clean_review_corpus(spark, sf).collect()}
+    assert got and got == {i: corpus[i] for i in ids}
