@@ -19,10 +19,11 @@ COMMON_WORDS = {
 }
 #: Words of a repeated passage, and the least words of a text that passes.
 WINDOW, LEAST_WORDS = 8, 20
-#: Texts with fewer words, or fewer common words, are too short for their histogram to mean anything.
-LEAST_CLASS_WORDS, LEAST_COMMON = 50, 30
+#: Texts with fewer words are too short for their histograms to mean anything.
+LEAST_COMPARED_WORDS = 50
 #: Largest Jensen-Shannon distances (0 to 1) from the language's reference of a text that is kept.
-MOST_CLASS_DISTANCE, MOST_WORD_DISTANCE = 0.25, 0.5
+#: Common words are about a fifth of a usual text, so one without any has a word distance near 0.33.
+MOST_CLASS_DISTANCE, MOST_WORD_DISTANCE = 0.25, 0.25
 
 
 def let(value: Column, body) -> Column:
@@ -49,7 +50,7 @@ def repeated_words(words: Column) -> Column:
 
 
 def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Counts, character classes and common words of every whole text; nulls count as empty."""
+    """Counts, character classes, and common and other words of every whole text; nulls count as empty."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     trimmed = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[\x00-\x60\x7B-\x7F]+", "  "), F.lit(" "))
@@ -68,13 +69,17 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         without = F.replace(F.col("plain"), alone, F.lit(""))
         return ((F.octet_length("plain") - F.octet_length(without)) / F.octet_length(alone)).cast("double")
 
+    def with_others(common: Column) -> Column:
+        others = F.size("words") - F.aggregate(common, F.lit(0.0), lambda a, b: a + b)
+        return F.concat(common, F.array(F.greatest(F.lit(0.0), others)))
+
     counts = base.select(
         "id", "lang", F.size("words").cast("long").alias("n_words"), left(SPACE + "+").alias("word_chars"),
         left(r"[^#*$%&|<>]+").alias("n_symbols"), let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"), F.length("text").cast("long").alias("n_chars"),
         left("[^0-9]+").alias("digits"), left("[^A-Z]+").alias("capitals"), left("[^a-z]+").alias("small"),
         left(r"[\x00-\x7F]+").alias("other_letters"),
-        F.transform(F.try_element_at(lists, F.col("lang")), occurrences).alias("common"))
+        let(F.transform(F.try_element_at(lists, F.col("lang")), occurrences), with_others).alias("common"))
     known = F.col("word_chars") - F.col("n_symbols") - F.col("digits") - F.col("capitals") - F.col("small") - F.col("other_letters")
     classes = [F.col("n_chars") - F.col("word_chars"), "n_symbols", "digits", "capitals", "small", "other_letters", known]
     return counts.select("id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -115,11 +120,10 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return F.array(*(F.avg(F.get(shares(F.col(column)), F.lit(k))) for k in range(size)))
 
     references = judged.filter(~F.col("base_failed")).groupBy(F.col("lang").alias("of_lang")).agg(
-        mean("classes", 7).alias("usual_classes"), mean("common", 12).alias("usual_common"))
+        mean("classes", 7).alias("usual_classes"), mean("common", 13).alias("usual_common"))
     compared = judged.join(references, F.col("lang").eqNullSafe(F.col("of_lang")), "left").select(
-        "*", F.when(F.col("n_words") >= LEAST_CLASS_WORDS, divergence(shares(F.col("classes")), F.col("usual_classes"))).alias("class_distance"),
-        F.when(F.aggregate("common", F.lit(0.0), lambda a, b: a + b) >= LEAST_COMMON,
-               divergence(shares(F.col("common")), F.col("usual_common"))).alias("word_distance"))
+        "*", F.when(F.col("n_words") >= LEAST_COMPARED_WORDS, divergence(shares(F.col("classes")), F.col("usual_classes"))).alias("class_distance"),
+        F.when(F.col("n_words") >= LEAST_COMPARED_WORDS, divergence(shares(F.col("common")), F.col("usual_common"))).alias("word_distance"))
     near = (F.coalesce("class_distance", F.lit(0.0)) <= MOST_CLASS_DISTANCE) & (F.coalesce("word_distance", F.lit(0.0)) <= MOST_WORD_DISTANCE)
     return compared.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                            "base_failed", (~F.col("base_failed") & near).alias("kept"), "class_distance", "word_distance")

@@ -46,6 +46,16 @@ def test_text_far_from_its_language_is_dropped(spark):
     assert [r.doc_id for r in judge_quality(rows).collect() if not r.kept] == [99]
 
 
+def test_texts_without_common_words_are_far_from_their_language(spark):
+    # Made up for the test: the last text is a list of names, with the same letters as the others.
+    names = [f"{a}{b}{c}" for a in "abcdefg" for b in "klmnopq" for c in "xyz"]
+    plain = [" ".join(f"{w} the {v} of {w}{v} and" for w, v in zip(names[k:], names[k + 40:k + 80])) for k in range(20)]
+    rows = spark.createDataFrame([*((k, t, "en") for k, t in enumerate(plain)), (99, " ".join(names), "en")], "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in judge_quality(rows).collect()}
+    assert [k for k, r in found.items() if not r.kept] == [99]
+    assert not found[99].base_failed and found[99].class_distance < 0.25 < found[99].word_distance
+
+
 def test_main_text_follows_the_host(spark):
     menu = "<nav><a href='/'>Home</a></nav><div class='ad'>Buy now</div>"
     page = menu + "<div class='text-{k}'><h1>Title {k}</h1><p>Some&nbsp;words &amp; <b>bo</b>ld<br>more words</p></div><div class='box'>{box}</div><footer>end</footer>"
