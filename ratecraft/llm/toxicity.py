@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm.tables import read, stored
-from ratecraft.llm.words import NOT_ALPHANUMERIC, Words, words_of
+from ratecraft.llm.words import NOT_ALPHANUMERIC, Words, mix, words_of
 from ratecraft.session import ship_package
 
 #: Labelled examples drawn per class, terms kept, and the least z score of a term. They bound the index.
@@ -92,7 +92,7 @@ def _count_terms(docs: DataFrame, terms: np.ndarray) -> dict[int, int]:
 
 
 def _example_words(examples: DataFrame) -> DataFrame:
-    """(id, toxic, sketch, term, count) for the distinct words of each example."""
+    """(id, toxic, sketch, term, count) for the distinct words of each example; ``sketch`` is a hash of all of them."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in words_of(batch.column(2), lower=True, between=NOT_ALPHANUMERIC):
@@ -101,7 +101,7 @@ def _example_words(examples: DataFrame) -> DataFrame:
                 if len(pairs):
                     doc = pairs.f0
                     first = np.flatnonzero(np.diff(doc, prepend=-1))
-                    sketch = np.repeat(pairs.f1[first], np.diff(np.append(first, len(doc))))
+                    sketch = np.repeat(np.add.reduceat(mix(pairs.f1), first), np.diff(np.append(first, len(doc))))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(words.first + doc)), batch.column(1).take(pa.array(words.first + doc)),
                          pa.array(sketch.view(np.int64)), pa.array(pairs.f1.view(np.int64)), pa.array(count)], ["id", "toxic", "sketch", "term", "count"])
@@ -113,8 +113,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> BlockMaxIndex:
     """Index a bounded sample of the labelled documents (id, text) and (id, toxic).
 
     At most ``EXAMPLES_PER_CLASS`` documents of each class are drawn by the hash
-    of their id; examples with the same word sketch, mostly copies of each
-    other, count once. Terms must be commoner among toxic examples with a z
+    of their id; examples of a class with the same set of words count once. Terms must be commoner among toxic examples with a z
     score of at least ``LEAST_Z``. Document frequencies cover all of ``docs``.
     """
     ship_package(docs.sparkSession)
