@@ -24,35 +24,49 @@ NEIGHBOURS = 15
 BLOCK = 64
 
 
-def term_counts(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(document, term, count) of the sorted ``terms`` hashes in each document of a slice."""
-    at = np.minimum(np.searchsorted(terms, words.hashes), len(terms) - 1)
-    hits = np.flatnonzero(terms[at] == words.hashes) if len(terms) else np.zeros(0, np.int64)
-    docs = np.searchsorted(words.bounds, hits, "right") - 1
-    pairs, counts = np.unique(docs * max(len(terms), 1) + at[hits], return_counts=True)
-    return pairs // max(len(terms), 1), pairs % max(len(terms), 1), counts
+def distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, word hash, count) of the distinct words in each document of a slice, in this order."""
+    doc = np.repeat(np.arange(words.n_docs), np.diff(words.bounds))
+    order = np.lexsort((words.hashes, doc))
+    doc, hashes = doc[order], words.hashes[order]
+    first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (hashes[1:] != hashes[:-1]))[:len(doc)])
+    return doc[first], hashes[first], np.diff(np.append(first, len(doc)))
+
+
+def places(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each hash stands in the sorted hashes ``known``; -1: nowhere."""
+    if not len(known):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    return np.where(known[at] == hashes, at, -1)
 
 
 class BlockMaxIndex:
     """Exact cosine search over examples, block by block in order of the best possible score."""
 
     def __init__(self, example: np.ndarray, term: np.ndarray, count: np.ndarray, label: np.ndarray, weight: np.ndarray,
-                 terms: np.ndarray, idf: np.ndarray, prior: float) -> None:
-        """``example``, ``term``, ``count``: the postings; ``label`` and ``weight``: of each example."""
+                 terms: np.ndarray, idf: np.ndarray, prior: float, norm: np.ndarray | None = None,
+                 vocabulary: np.ndarray | None = None, word_idf: np.ndarray | None = None) -> None:
+        """``example``, ``term``, ``count``: the postings; ``label``, ``weight`` and ``norm``: of each example.
+
+        ``word_idf`` belongs to the words of ``vocabulary``, its last value to
+        all others. Without ``norm`` and these, only ``terms`` count.
+        """
         self.terms, self.idf, self.label, self.weight, self.prior = terms, idf, label, weight, prior
+        self.vocabulary, self.word_idf = (terms, np.append(idf, 0.0)) if vocabulary is None else (vocabulary, word_idf)
         value = (1 + np.log(count)) * idf[term]
-        norm = np.sqrt(np.bincount(example, value ** 2, len(label)))
-        value = value / norm[example]
+        norm = np.sqrt(np.bincount(example, value ** 2, len(label))) if norm is None else norm
+        value = value / np.maximum(norm, 1e-9)[example]
         order = np.lexsort((example, term))
         self.example, self.value = example[order], value[order]
         self.starts = np.searchsorted(term[order], np.arange(len(terms) + 1))
         self.block_max = np.zeros((len(terms), -(-len(label) // BLOCK)))
         np.maximum.at(self.block_max, (term, example // BLOCK), value)
 
-    def nearest(self, term: np.ndarray, count: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, term: np.ndarray, count: np.ndarray, k: int, norm: float | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar examples and their cosines; the first examples win ties."""
         query = (1 + np.log(count)) * self.idf[term]
-        query = query / np.sqrt((query ** 2).sum())
+        query = query / max(np.sqrt((query ** 2).sum()) if norm is None else norm, 1e-9)
         bound = query @ self.block_max[term]
         found, cosine = np.zeros(0, np.int64), np.zeros(0)
         for block in np.argsort(-bound, kind="stable"):
@@ -69,26 +83,40 @@ class BlockMaxIndex:
             found, cosine = found[best], cosine[best]
         return found, cosine
 
-    def score(self, term: np.ndarray, count: np.ndarray) -> tuple[float, list[int]]:
+    def scores(self, words: Words) -> list[tuple[float, list[int]]]:
+        """``score`` of each document of a slice."""
+        doc, hashes, count = distinct_words(words)
+        norm = np.sqrt(np.bincount(doc, ((1 + np.log(count)) * self.word_idf[places(hashes, self.vocabulary)]) ** 2, words.n_docs))
+        term = places(hashes, self.terms)
+        doc, term, count = doc[term >= 0], term[term >= 0], count[term >= 0]
+        bounds = np.searchsorted(doc, np.arange(words.n_docs + 1))
+        return [self.score(term[a:b], count[a:b], n) for a, b, n in zip(bounds, bounds[1:], norm)]
+
+    def score(self, term: np.ndarray, count: np.ndarray, norm: float) -> tuple[float, list[int]]:
         """The share of similarity on toxic examples, drawn towards the prior, and the examples."""
         if not len(term):
             return self.prior, []
-        found, cosine = self.nearest(term, count, NEIGHBOURS)
+        found, cosine = self.nearest(term, count, NEIGHBOURS, norm)
         votes = cosine * self.weight[found]
         return float(((votes * self.label[found]).sum() + 0.1 * self.prior) / (votes.sum() + 0.1)), found.tolist()
 
 
-def _count_terms(docs: DataFrame, terms: np.ndarray) -> dict[int, int]:
-    """How many of all documents contain each term; one row per term and task reaches the sum. -1: all documents."""
+def _word_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """(term, n): how many of all documents contain each word of ``vocabulary``. A null term: all documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total = np.zeros(len(terms), np.int64), 0
+        vocabulary, total = shared.value, 0
+        seen = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in batches:
             total += len(batch)
             for words in words_of(batch.column(0), lower=True, between=NOT_ALPHANUMERIC):
-                seen += np.bincount(term_counts(words, terms)[1], minlength=len(terms))
-        yield pa.RecordBatch.from_arrays([pa.array([-1, *range(len(terms))], pa.int64()), pa.array([total, *seen], pa.int64())], ["term", "n"])
+                seen += np.bincount(places(distinct_words(words)[1], vocabulary) + 1, minlength=len(seen))
+        found = np.flatnonzero(seen[1:])
+        terms = pa.array([None], pa.int64()), pa.array(vocabulary[found].view(np.int64))
+        yield pa.RecordBatch.from_arrays([pa.concat_arrays(terms), pa.array(np.append(total, seen[1:][found]))], ["term", "n"])
 
-    return dict(docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n")).collect())
+    return docs.select("text").mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
 def _example_words(examples: DataFrame) -> DataFrame:
@@ -96,15 +124,13 @@ def _example_words(examples: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in words_of(batch.column(2), lower=True, between=NOT_ALPHANUMERIC):
-                doc = np.repeat(np.arange(words.n_docs), np.diff(words.bounds))
-                pairs, count = np.unique(np.rec.fromarrays([doc, words.hashes]), return_counts=True)
-                if len(pairs):
-                    doc = pairs.f0
+                doc, hashes, count = distinct_words(words)
+                if len(doc):
                     first = np.flatnonzero(np.diff(doc, prepend=-1))
-                    sketch = np.repeat(np.add.reduceat(mix(pairs.f1), first), np.diff(np.append(first, len(doc))))
+                    sketch = np.repeat(np.add.reduceat(mix(hashes), first), np.diff(np.append(first, len(doc))))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(words.first + doc)), batch.column(1).take(pa.array(words.first + doc)),
-                         pa.array(sketch.view(np.int64)), pa.array(pairs.f1.view(np.int64)), pa.array(count)], ["id", "toxic", "sketch", "term", "count"])
+                         pa.array(sketch.view(np.int64)), pa.array(hashes.view(np.int64)), pa.array(count)], ["id", "toxic", "sketch", "term", "count"])
 
     return examples.select("id", "toxic", "text").mapInArrow(run, "id long, toxic int, sketch long, term long, count long")
 
@@ -113,8 +139,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> BlockMaxIndex:
     """Index a bounded sample of the labelled documents (id, text) and (id, toxic).
 
     At most ``EXAMPLES_PER_CLASS`` documents of each class are drawn by the hash
-    of their id; examples of a class with the same set of words count once. Terms must be commoner among toxic examples with a z
-    score of at least ``LEAST_Z``. Document frequencies cover all of ``docs``.
+    of their id; examples of a class with the same set of words count once.
+    Examples are found by terms that are commoner among toxic ones with a z
+    score of at least ``LEAST_Z``; all words count in the length of a text's
+    vector. Document frequencies cover all of ``docs``; words that no example
+    has count as if found in one document.
     """
     ship_package(docs.sparkSession)
     known = labels.filter(F.col("id").isNotNull() & F.col("toxic").isin(0, 1)).groupBy("id").agg(F.max("toxic").alias("toxic"))
@@ -133,8 +162,14 @@ def fit(docs: DataFrame, labels: DataFrame) -> BlockMaxIndex:
     z = (F.col("p1") - F.col("p0")) / F.sqrt(F.greatest(pooled * (1 - pooled), F.lit(1e-9)) * (1 / n0 + 1 / n1))
     chosen = rates.withColumn("z", z).filter(f"z >= {LEAST_Z} and seen >= 3").orderBy(F.desc("z"), "term").limit(MOST_TERMS)
     terms = np.sort(np.array([r.term for r in chosen.select("term").collect()], np.int64).view(np.uint64))
-    frequency = _count_terms(docs, terms)
-    idf = np.log((1 + frequency.get(-1, 0)) / (1 + np.array([frequency[k] for k in range(len(terms))], float))) if len(terms) else np.zeros(0)
+    vocabulary = np.sort(found.select("term").distinct().toArrow()["term"].to_numpy().view(np.uint64))
+    frequency = stored(_word_frequencies(docs, vocabulary), "toxicity_frequencies")
+    n_docs = frequency.filter("term is null").agg(F.sum("n")).first()[0] or 0
+    counted = frequency.filter("term is not null").toArrow()
+    idf = np.zeros(len(vocabulary))
+    idf[places(counted["term"].to_numpy().view(np.uint64), vocabulary)] = np.log((1 + n_docs) / (1 + counted["n"].to_numpy()))
+    value = (1 + F.log("count")) * F.log((1 + n_docs) / (1 + F.col("n")))
+    norms = dict(found.join(frequency, "term").groupBy("id").agg(F.sqrt(F.sum(value * value))).collect())
 
     row = {t: k for k, t in enumerate(terms.view(np.int64).tolist())}
     picked = found.join(F.broadcast(chosen.select("term")), "term").select("id", "toxic", "term", "count").collect()
@@ -146,7 +181,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> BlockMaxIndex:
     without = [(n - int((label == y).sum())) * totals.get(y, 0) / n for y, n in ((0, n0), (1, n1))]
     prior = (without[1] + 0.5) / (sum(without) + 1 + 0.5)
     index = ([ids[r.id, r.toxic] for r in picked], [row[r.term] for r in picked], [r["count"] for r in picked])
-    return BlockMaxIndex(*(np.array(x, np.int64) for x in index), label, weight, terms, idf, min(prior, 0.49))
+    norm = np.array([norms[key] for key, _ in ids], float)
+    word_idf = np.append(idf, max(np.log((1 + n_docs) / 2), 0.0))
+    return BlockMaxIndex(*(np.array(x, np.int64) for x in index), label, weight, terms, idf[places(terms, vocabulary)], min(prior, 0.49),
+                         norm, vocabulary, word_idf)
 
 
 def score_toxicity(docs: DataFrame, index: BlockMaxIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -164,11 +202,7 @@ def score_toxicity(docs: DataFrame, index: BlockMaxIndex, id_col: str = "doc_id"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
-            results: list[tuple[float, list[int]]] = []
-            for words in words_of(batch.column(place), lower=True, between=NOT_ALPHANUMERIC):
-                doc, term, count = term_counts(words, index.terms)
-                bounds = np.searchsorted(doc, np.arange(words.n_docs + 1))
-                results += [index.score(term[a:b], count[a:b]) for a, b in zip(bounds, bounds[1:])]
+            results = [r for words in words_of(batch.column(place), lower=True, between=NOT_ALPHANUMERIC) for r in index.scores(words)]
             scores, evidence = pa.array([r[0] for r in results], pa.float64()), pa.array([r[1] for r in results], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, scores, evidence], [*batch.schema.names, "score", "evidence"])
 

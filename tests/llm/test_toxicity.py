@@ -16,3 +16,10 @@ def fitted(spark, *others):
 
 def test_only_copies_are_merged(spark):
     assert len(fitted(spark)[1].label) == 30  # every example with an indexed term but the copy
+
+
+def test_all_words_of_a_text_count(spark):
+    long = "grobble " + " ".join(f"w{k}" for k in range(3000))
+    docs, index = fitted(spark, long, "You grobble snarf")
+    scores = {r.id: r.score for r in score_toxicity(docs, index, "id").collect()}
+    assert scores[91] < 0.5 < scores[92] and min(scores[k] for k in range(30)) > 0.5
