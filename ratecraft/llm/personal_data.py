@@ -46,12 +46,17 @@ class Kind(NamedTuple):
     pattern: str
     valid: Callable[[Column], Column]
     score: float  # of a confirmed span without context; at least THRESHOLD: reported anyway
-    context: str  # words that raise the score when they stand just before a span
+    context: str  # words that raise the score when they stand near a span
 
 
 #: Spans with at least this score are reported, and context words add this much.
 THRESHOLD, CONTEXT_BONUS, CONTEXT_CHARS = 0.5, 0.4, 40
 
+#: A word just before a number that says it is something else, whatever stands around it.
+OTHER_LABEL = r"(?i)\b(?:ids?|order|invoice|item|part|ref|reference|serial|ticket)\W*$"
+#: Text between two numbers of one list.
+LISTED = r"(?i)^\W*(?:(?:and|or)\W+)?$"
+
 KINDS = (
     Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
          lambda m: F.lit(True), 0.9, "mail|contact|write"),
@@ -74,22 +79,26 @@ BASE = ("email", "ip", "card", "phone")
 def _found(text: Column, kind: Kind, order: int) -> Column:
     """Confirmed spans of one kind, as structs that sort by start and then kind."""
     # The text between matches gives their positions: each span follows a gap.
-    steps = F.zip_with(F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
-                       lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    before = rf"(?i)\b(?:{kind.context})\w*\W+(?:\w+\W+)?$"
+    gaps, matches = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    steps = F.zip_with(F.zip_with(gaps, matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match"))),
+                       F.slice(gaps, 2, F.size(gaps)), lambda at, after: F.struct(at["gap"].alias("gap"), at["match"].alias("match"), after.alias("after")))
+    context = rf"(?i)\b(?:{kind.context})"
 
     def step(state: Column, at: Column) -> Column:
         start = state["at"] + F.length(at["gap"])
         end = start + F.coalesce(F.length(at["match"]), F.lit(0))
-        near = F.substring(at["gap"], F.lit(-CONTEXT_CHARS), F.lit(CONTEXT_CHARS)).rlike(before)
+        before = F.right(F.concat(state["before"], F.right(at["gap"], F.lit(CONTEXT_CHARS))), F.lit(CONTEXT_CHARS))
+        near = F.coalesce((before.rlike(context) | F.substring(at["after"], 1, CONTEXT_CHARS).rlike(context) | state["near"] & at["gap"].rlike(LISTED))
+                          & ~before.rlike(OTHER_LABEL), F.lit(False))
         score = F.lit(kind.score) + F.when(near, min(CONTEXT_BONUS, 1 - kind.score)).otherwise(0.0)
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score"))
         reported = at["match"].isNotNull() & kind.valid(at["match"]) & (score >= THRESHOLD)
         more = F.when(reported, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), more.alias("spans"))
+        last = F.right(F.concat(before, F.coalesce(at["match"], F.lit(""))), F.lit(CONTEXT_CHARS))
+        return F.struct(end.alias("at"), more.alias("spans"), last.alias("before"), near.alias("near"))
 
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,score:double>>")
-    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
+    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans"), F.lit("").alias("before"), F.lit(False).alias("near")), step, lambda state: state["spans"])
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -98,7 +107,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Each span has start, order, end (exclusive; both count code points), kind
     and score. E-mail and IP addresses, payment cards and international phone
     numbers are always reported once confirmed; bank accounts must pass mod-97;
-    social-security and local phone numbers need a context word before them.
+    social-security and local phone numbers need a context word near them, or before the list they
+    stand in, and no other label such as "order" just before them.
     Kinds are searched independently, so their spans may overlap. Null and
     empty texts have no spans; an existing ``spans`` column is replaced.
     """

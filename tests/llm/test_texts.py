@@ -26,6 +26,15 @@ def test_personal_data(spark):
     assert masked[1].startswith("é mail <email><email>, <ip> 1.2.3.999 card <card> not ") and masked[3] is None and masked[4] == ""
 
 
+def test_context_words_count_anywhere_near_a_number(spark):
+    # Made up for the test: no real numbers.
+    texts = {"social security number is 123-45-6789": 1, "my phone number is 555-123-4567": 1, "call me at 555-123-4567": 1,
+             "phones: 555-123-4567, 555-123-4568, 555-123-4569, 555-123-4560 and 555-123-4561": 5, "555-123-4567 is my mobile": 1,
+             "size 555-123-4567": 0, "call us about order 555-123-4567": 0}
+    found = find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: len(r.spans) for r in found} == texts
+
+
 def test_quality_counts(docs, texts, no_docs):
     for row in judge_quality(docs).collect():
         text = texts[row.doc_id] or ""
