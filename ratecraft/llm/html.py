@@ -43,6 +43,8 @@ _OTHER = re.compile(
     r"sidebar|complementary|menu|nav|navbar|navigation|breadcrumbs?|footer|contentinfo|comments?|replies|disqus|share|sharing|social|related|"
     r"recommended|widget|toolbar|pagination|pager|login|signup|alert|dialog|search)(?:$|[^a-z])", re.I)
 _HEADER = re.compile(r"(?:^|[^a-z])(?:header|masthead)(?:$|[^a-z])", re.I)
+#: A whole class, id or role that names the article; on such elements only a whole one of the words above excludes.
+_NAMED_ARTICLE = frozenset("article post entry story content main".split())
 _ARTICLE = re.compile(r"(?:^|[^a-z])(?:article|post|entry|story|content|main)(?:$|[^a-z])", re.I)
 
 
@@ -56,8 +58,21 @@ class Node(NamedTuple):
     article: bool  # it or a node around it looks like an article
 
 
-def blocks_of(html: str) -> tuple[list[Node], list[tuple[int, str, int]]]:
-    """Elements of a page, and its text blocks as (node, text, characters in links)."""
+def is_other(tag: str, marks: str) -> bool:
+    """Whether the class, id and role of an element mark something other than the article."""
+    if tag in ("html", "body") or not _OTHER.search(marks):
+        return False
+    names = marks.lower().split()
+    if tag in ("article", "main") or not _NAMED_ARTICLE.isdisjoint(names):
+        return any(name.isalpha() and _OTHER.fullmatch(name) for name in names)
+    return True
+
+
+def blocks_of(html: str, marked: bool = False) -> tuple[list[Node], list[tuple[int, str, int]]]:
+    """Elements of a page, and its text blocks as (node, text, characters in links).
+
+    ``marked`` includes elements whose class, id or role marks something other than the article.
+    """
     nodes, stack, open_tags = [Node("", "", -1, False, False)], [0], defaultdict(int)
     blocks, parts, linked = [], [], 0
 
@@ -107,7 +122,7 @@ def blocks_of(html: str) -> tuple[list[Node], list[tuple[int, str, int]]]:
         named = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes else {}
         marks = " ".join(named.get(k, "") for k in ("class", "id", "role"))
         article = around.article or tag in ("article", "main") or bool(marks and _ARTICLE.search(marks))
-        excluded = (around.excluded or tag in _EXCLUDED or bool(marks and tag not in ("html", "body") and _OTHER.search(marks))
+        excluded = (around.excluded or tag in _EXCLUDED or bool(marks and not marked and is_other(tag, marks))
                     or not around.article and (tag == "header" or bool(marks and _HEADER.search(marks))))
         if excluded and not around.excluded:
             flush()
@@ -148,8 +163,13 @@ def best_path(html: str) -> tuple[str, float] | None:
 
 
 def text_at(html: str, paths: list[str]) -> str:
-    """The text of all containers at the first of ``paths`` that has text; else at the page's own best one."""
+    """The text of all containers at the first of ``paths`` that has text; else at the page's own best one.
+
+    A page without any other text is searched in the elements marked as something else too.
+    """
     nodes, blocks = blocks_of(html)
+    if not blocks:
+        nodes, blocks = blocks_of(html, marked=True)
     scores = container_scores(nodes, blocks)
     own = [nodes[max(scores, key=lambda k: (scores[k], -k))].path] if scores else []
     for path in [*paths, *own]:

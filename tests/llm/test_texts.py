@@ -6,7 +6,7 @@ import hashlib
 import re
 from collections import Counter
 
-from ratecraft.llm.html import extract_main_text
+from ratecraft.llm.html import extract_main_text, text_at
 from ratecraft.llm.personal_data import find_personal_data, mask_personal_data
 from ratecraft.llm.quality import judge_quality
 from ratecraft.llm.warc import compressed, read_archives, record, salvage, write_archives
@@ -74,6 +74,12 @@ def test_main_text_follows_the_host(spark):
     assert found == {k: f"Title {k} Some words & bold more words" for k in range(10)} | {10: "", 11: ""}
 
 
+def test_articles_are_not_excluded_by_a_part_of_their_class():
+    for start in ("div id='content' class='has-sidebar'", "main class='no-sidebar'", "article class='post category-social'", "div class='promo-box'"):
+        assert text_at(f"<nav>Home</nav><{start}><p>The text</p></{start.split()[0]}>", []) == "The text"
+    assert text_at("<div class='post'>The text</div><div class='post-comments'>A reply</div><div class='content sidebar'>More</div>", []) == "The text"
+
+
 def test_archives_come_back(spark):
     long = "<p>é</p>" * 400
     rows = [(1, "http://a/ b", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "x\r\n\r\nWARC/1.1\r\n" * 3), (None, "u", "none")]
