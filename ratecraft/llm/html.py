@@ -152,6 +152,29 @@ def container_scores(nodes: list[Node], blocks: list[tuple[int, str, int]]) -> d
     return scores
 
 
+def widened(nodes: list[Node], blocks: list[tuple[int, str, int]], best: int) -> int:
+    """The widest container around ``best`` whose further text is mostly outside links.
+
+    An article may be split over several containers. The search ends at an
+    article or main element, and below the page's body.
+    """
+    size, linked = [0] * len(nodes), [0] * len(nodes)
+    for node, text, links in blocks:
+        size[node] += len(text)
+        linked[node] += links
+    for k in range(len(nodes) - 1, 0, -1):
+        size[nodes[k].parent] += size[k]
+        linked[nodes[k].parent] += linked[k]
+    at = best
+    while nodes[at].tag not in ("article", "main", "html", "body") and (at := nodes[at].parent) > 0 and nodes[at].tag not in ("html", "body"):
+        further, links = size[at] - size[best], linked[at] - linked[best]
+        if 2 * links > further:
+            break
+        if further and nodes[at].tag in _CONTAINERS:
+            best = at
+    return best
+
+
 def best_path(html: str) -> tuple[str, float] | None:
     """The generalised path of a page's best container, and its score."""
     nodes, blocks = blocks_of(html)
@@ -159,7 +182,7 @@ def best_path(html: str) -> tuple[str, float] | None:
     if not scores:
         return None
     best = max(scores, key=lambda k: (scores[k], -k))
-    return nodes[best].path, scores[best]
+    return nodes[widened(nodes, blocks, best)].path, scores[best]
 
 
 def text_at(html: str, paths: list[str]) -> str:
@@ -171,7 +194,7 @@ def text_at(html: str, paths: list[str]) -> str:
     if not blocks:
         nodes, blocks = blocks_of(html, marked=True)
     scores = container_scores(nodes, blocks)
-    own = [nodes[max(scores, key=lambda k: (scores[k], -k))].path] if scores else []
+    own = [nodes[widened(nodes, blocks, max(scores, key=lambda k: (scores[k], -k)))].path] if scores else []
     for path in [*paths, *own]:
         inside = [bool(path) and n.path == path and n.tag in _CONTAINERS for n in nodes]
         for k, node in enumerate(nodes[1:], 1):

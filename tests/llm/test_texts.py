@@ -6,7 +6,7 @@ import hashlib
 import re
 from collections import Counter
 
-from ratecraft.llm.html import extract_main_text, text_at
+from ratecraft.llm.html import best_path, extract_main_text, text_at
 from ratecraft.llm.personal_data import find_personal_data, mask_personal_data
 from ratecraft.llm.quality import judge_quality
 from ratecraft.llm.warc import compressed, read_archives, record, salvage, write_archives
@@ -80,6 +80,14 @@ def test_articles_are_not_excluded_by_a_part_of_their_class():
     assert text_at("<div class='post'>The text</div><div class='post-comments'>A reply</div><div class='content sidebar'>More</div>", []) == "The text"
 
 
+def test_split_articles_stay_whole():
+    page = "<body><div class='wrap'><div class='lead'>A lead.</div><div class='rest'>The rest, which is longer.</div></div>{}</body>"
+    assert best_path(page.format(""))[0].endswith(">div.wrap")
+    assert text_at(page.format("<div>Box</div>"), [best_path(page.format(""))[0]]) == "A lead. The rest, which is longer."
+    linked = "<div class='top'><div class='list'><a href='/'>Many other pages</a></div><div class='text'>The text of this page.</div></div>"
+    assert text_at(linked, []) == "The text of this page."
+
+
 def test_archives_come_back(spark):
     long = "<p>é</p>" * 400
     rows = [(1, "http://a/ b", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "x\r\n\r\nWARC/1.1\r\n" * 3), (None, "u", "none")]
