@@ -154,9 +154,10 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
 def decode(encoded: DataFrame, tokenizer_file: str, id_col: str = "doc_id") -> DataFrame:
     """Add ``text``, the decoded ids, special tokens included, to (id, ids array<int>).
 
-    Each id is joined to its piece in the vocabulary and the pieces are put
-    together by position, with one space between them, as the library does for
-    tokenizers that define no decoder of their own. No ids give an empty text.
+    Each task looks the ids up in an array of the vocabulary's pieces and puts
+    the pieces together in order, with one space between them, as the library
+    does for tokenizers that define no decoder of their own. No ids give an
+    empty text.
     """
     ship_package(encoded.sparkSession)
 
