@@ -53,18 +53,19 @@ def clean_review_corpus(spark: SparkSession, folder: str, out_dir: str | None =
     return corpus
 
 
-def clean_extract(spark: SparkSession, extract_path: str, words: list[str]) -> DataFrame:
-    """Clean a written city extract (review_id, text, stars), skipping malformed rows."""
-    rows = read_extract_rows(spark, extract_path)
-    rows = rows.select("review_id", F.col("stars").try_cast("int").alias("stars"), "text")
-    return C.clean_corpus(rows, words)
-
-
 def clean_city_extracts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the restaurant reviews of the extract cities as CSV, then clean the written files."""
+    """Write the restaurant reviews of each extract city as CSV, and a cleaned corpus from each written file.
+
+    The raw extracts lie in ``raw/city=<name>`` of ``out_dir``, the cleaned ones
+    (text, stars) in ``clean/city=<name>``. Malformed rows and repeated headers of
+    the raw files are skipped.
+    """
     path = out_dir or output_folder(spark, "clean_city_extracts")
-    write_city_extracts(spark, folder, path)
-    return clean_extract(spark, path, stop_words(spark, folder))
+    write_city_extracts(spark, folder, f"{path}/raw")
+    rows = C.clean_text(read_extract_rows(spark, f"{path}/raw"), "text", stop_words(spark, folder))
+    corpus = materialize(rows.select("city", "review_id", "clean_text", F.col("stars").try_cast("int").alias("stars")))
+    write_csv(corpus.select("city", F.col("clean_text").alias("text"), "stars"), f"{path}/clean", partition_by=["city"])
+    return corpus
 
 
 def stem_vocabulary(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,18 +63,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def read_extract_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Read a three-field extract (id, text, stars), dropping malformed rows.
+    """Read three-field extracts (id, text, stars) from ``city=<name>`` folders below ``path``.
 
     Rows with fewer or more than three fields are dropped, and so are repeated
     header lines (a row whose third field is ``stars``), as happens when
     extracts are concatenated.
     """
-    schema = T.StructType([T.StructField("review_id", T.StringType()),
-                           T.StructField("text", T.StringType()),
-                           T.StructField("stars", T.StringType())])
-    opts = dict(READ_OPTIONS)
-    opts["mode"] = "DROPMALFORMED"
-    df = spark.read.schema(schema).options(**opts).csv(path)
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in ("review_id", "text", "stars", "city")])
+    df = read_csv(spark, path, schema, {"mode": "DROPMALFORMED", "basePath": path})
     return df.where(~df["stars"].eqNullSafe("stars"))
 
 

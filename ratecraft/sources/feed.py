@@ -1,13 +1,12 @@
 """The raw feed of new reviews: parsing, validation, dedup and append.
 
-Each delivery carries a JSON payload. It is parsed with a declared schema in
-which every field is text, so a rating given as ``"4"``, ``4`` or ``4.0``
-arrives as the text it was written as. A strict parse of the same payload tells
-whether it is exactly one JSON object, and which fields are strings. Checks run in a fixed order; the first failure is the
-delivery's rejection reason:
-
-* ``unparsable``: null, empty, cut short, not a JSON object, followed by other
-  text, or an object that repeats a key;
+Each delivery carries a JSON payload. It is parsed once, with a declared schema.
+The rating and the date are read as the text they were written as, so ``"4"``,
+``4`` and ``4.0`` all work; the other fields keep their kind, as only strings
+count. If a key is repeated, its last value counts; other keys are ignored.
+Checks run in a fixed order; the first failure is the delivery's rejection reason:
+
+* ``unparsable``: null, empty, cut short, not a JSON object, or followed by other text;
 * ``missing_review_id``: ``review_id`` is not a non-empty string;
 * ``bad_stars``: the rating's text does not start with a digit 1 to 5.
 """
@@ -18,18 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CORRUPT = "_corrupt_payload"
+from ratecraft.sources.json_lines import json_object
 
 PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("review_id", T.StringType()),
-    T.StructField("user_id", T.StringType()),
-    T.StructField("business_id", T.StringType()),
+    T.StructField("review_id", T.VariantType()),
+    T.StructField("user_id", T.VariantType()),
+    T.StructField("business_id", T.VariantType()),
     T.StructField("stars", T.StringType()),
     T.StructField("date", T.StringType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("useful", T.StringType()),
-    T.StructField("client", T.StringType()),
-    T.StructField(_CORRUPT, T.StringType()),
+    T.StructField("text", T.VariantType()),
 ])
 
 PARSED_COLUMNS = ["feed_offset", "arrived_at", "channel", "review_id", "user_id", "business_id",
@@ -38,21 +34,13 @@ PARSED_COLUMNS = ["feed_offset", "arrived_at", "channel", "review_id", "user_id"
 
 def parse(feed: DataFrame) -> DataFrame:
     """One row per delivery with the parsed fields, ``valid`` and ``reason``."""
-    j = F.from_json(F.col("payload"), PAYLOAD_SCHEMA,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    # Within brackets, text after the object makes the array longer or breaks it.
-    strict = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
-    df = feed.select("feed_offset", "arrived_at", "channel", "payload", j.alias("j"), strict.alias("v"))
-
-    def kind(path: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get("v", path, "variant"))
+    df = feed.select("feed_offset", "arrived_at", "channel", "payload", json_object("payload", PAYLOAD_SCHEMA).alias("j"))
 
     def string(name: str) -> Column:
-        return F.when(kind(f"$[0].{name}") == "STRING", F.col(f"j.{name}"))
+        return F.when(F.schema_of_variant(f"j.{name}") == "STRING", F.try_variant_get(f"j.{name}", "$", "string"))
 
     first = F.substring(F.col("j.stars"), 1, 1)
-    one_object = F.coalesce(kind("$[0]").startswith("OBJECT"), F.lit(False)) & F.try_variant_get("v", "$[1]", "variant").isNull()
-    unparsable = F.col("j").isNull() | F.col(f"j.{_CORRUPT}").isNotNull() | ~one_object
+    unparsable = F.col("j").isNull()
     no_id = F.coalesce(F.length(string("review_id")) == 0, F.lit(True))
     bad_stars = ~F.coalesce(first.isin("1", "2", "3", "4", "5"), F.lit(False))
     reason = (F.when(unparsable, F.lit("unparsable"))

@@ -78,15 +78,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_json_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read raw JSON records, one object a line, with the declared schema of table ``name``.
-
-    Keys that the schema lacks are ignored, missing ones are null, and a line that
-    is no JSON object gives a row of nulls.
-    """
-    return spark.read.schema(SCHEMAS[name]).json(path)
-
-
 def table_version(spark: SparkSession, folder: str, name: str) -> str:
     """A text that changes when files of a table are added, removed or rewritten."""
     files = read_table(spark, folder, name).select(

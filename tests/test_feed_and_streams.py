@@ -58,6 +58,9 @@ PAYLOADS = [
     '{"review_id": "a13", "stars": 4, "text": 7}',
     '{"review_id": "a14", "stars": 4} and more',
     '{"review_id": "a15", "stars": 4}, {"review_id": "a16", "stars": 4}',
+    '{"review_id": "a17", "stars": 9, "stars": 3, "client": {"os": "x", "os": "y"}}',
+    "{'review_id': 'a18', 'stars': 4}",
+    '{"review_id": {"a": 1}, "stars": 4}',
 ]
 
 

@@ -213,11 +213,16 @@ def test_class_priors_match_the_trained_model(spark, sf):
         assert abs(sum(p for (c, _), (_, p) in got.items() if c == classes) - 1) < 1e-9
 
 
-def test_cleaned_city_extracts_equal_the_cleaned_corpus(spark, sf):
+def test_cleaned_city_extracts_equal_the_cleaned_corpus(spark, sf, scratch):
     from ratecraft.plans import corpus as CP
     from ratecraft.plans import reports as RP
+    from ratecraft.sources.csv_files import read_labelled_corpus
 
-    got = {r.review_id: (r.stars, r.clean_text) for r in CP.clean_city_extracts(spark, sf).collect()}
-    ids = {r.review_id for r in RP.write_city_extracts(spark, sf).collect()}
+    out = f"{scratch}/extracts"
+    got = {r.review_id: (r.city, r.stars, r.clean_text) for r in CP.clean_city_extracts(spark, sf, out).collect()}
+    cities = {r.review_id: r.city for r in RP.write_city_extracts(spark, sf).collect()}
     corpus = {r.review_id: (r.stars, r.clean_text) for r in CP.clean_review_corpus(spark, sf).collect()}
-    assert got and got == {i: corpus[i] for i in ids}
+    assert got and got == {i: (city, *corpus[i]) for i, city in cities.items()}
+    for city in set(cities.values()):
+        written = read_labelled_corpus(spark, f"{out}/clean/city={city}").collect()
+        assert sorted((r.text, r.stars) for r in written) == sorted((t, s) for c, s, t in got.values() if c == city)

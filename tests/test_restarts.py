@@ -5,7 +5,6 @@ All rows here are made up for the tests.
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from ratecraft.operators import knn as K
 from ratecraft.operators import sampling as S
 from ratecraft.plans.corpus_cache import labelled_corpus
 from ratecraft.session import lasting_folder
-from ratecraft.sources.tables import REVIEW_SCHEMA, STOPWORD_SCHEMA, read_json_table
+from ratecraft.sources.tables import REVIEW_SCHEMA, STOPWORD_SCHEMA
 from ratecraft.streaming import batches as B
 
 
@@ -71,17 +70,6 @@ def test_corpus_follows_new_reviews(spark, scratch):
     assert sorted(r.review_id for r in labelled_corpus(spark, folder).collect()) == ["a", "b", "c"]
 
 
-def test_json_records_take_the_declared_schema(spark, scratch):
-    path = os.path.join(scratch, "reviews.json")
-    with open(path, "w") as out:
-        out.write(json.dumps({"review_id": "r1", "stars": 4, "date": "2018-01-02", "text": "a\nb", "other": 1}) + "\n")
-        out.write(json.dumps({"review_id": "r2"}) + "\nnot json\n")
-    rows = read_json_table(spark, path, "review")
-    assert rows.columns == REVIEW_SCHEMA.names
-    got = {r.review_id: (r.stars, str(r.date), r.text) for r in rows.collect()}
-    assert got == {"r1": (4, "2018-01-02", "a\nb"), "r2": (None, "None", None), None: (None, "None", None)}
-
-
 def test_many_tied_rows_are_cut_exactly(spark):
     rows = spark.range(5000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 2).alias("star"), F.lit(7).alias("len"))
     got = S.smallest_per_group(rows, "star", "len", "key", 1500).collect()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ratecraft.plans import corpus, reports, sampling
-from conftest import duck, normalise
+from reference_sql import duck, normalise
 
 CASES = [
     (reports.top_restaurant_cities, reports.TOP_RESTAURANT_CITIES_SQL),
