@@ -69,11 +69,16 @@ def new_attempt(folder: str) -> str:
     return f"{folder}/attempt={uuid.uuid4().hex}"
 
 
-def complete_attempts(spark: SparkSession, folder: str, below: str = "", marker: str = "_SUCCESS") -> list[str]:
-    """Attempts that wrote their ``marker``, in order of their paths; ``below`` is a pattern of folders between."""
+def below(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Paths below ``folder`` that match ``pattern``, in order."""
     literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    fs, pattern = _fs_path(spark, f"{literal}/{below}attempt=*/{marker}")
-    return sorted(status.getPath().toString().removesuffix(f"/{marker}") for status in fs.globStatus(pattern) or [])
+    fs, glob = _fs_path(spark, f"{literal}/{pattern}")
+    return sorted(status.getPath().toString() for status in fs.globStatus(glob) or [])
+
+
+def complete_attempts(spark: SparkSession, folder: str, between: str = "", marker: str = "_SUCCESS") -> list[str]:
+    """Attempts that wrote their ``marker``, in order of their paths; ``between`` is a pattern of folders on the way."""
+    return [path.removesuffix(f"/{marker}") for path in below(spark, folder, f"{between}attempt=*/{marker}")]
 
 
 def batches(spark: SparkSession, table: str) -> dict[int, str]:
@@ -84,6 +89,19 @@ def batches(spark: SparkSession, table: str) -> dict[int, str]:
     return found
 
 
+def batch_folder(spark: SparkSession, table: str, batch_id: int) -> str | None:
+    """The complete folder of one batch."""
+    return next(iter(complete_attempts(spark, f"{table}/batch_id={batch_id}")), None)
+
+
+def newest_batch(spark: SparkSession, table: str, before: int | None = None) -> str | None:
+    """The complete folder of the last batch written, or of the last one before a batch."""
+    if before is not None and (last := batch_folder(spark, table, before - 1)):
+        return last  # ids are consecutive, so this is the usual case; nothing else is listed
+    older = {k: path for k, path in batches(spark, table).items() if before is None or k < before}
+    return older[max(older)] if older else None
+
+
 def write_once(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` below ``folder`` unless a complete attempt is there; return the stored rows."""
     spark = df.sparkSession
@@ -99,5 +117,30 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType, before:
 
     Returns an empty frame with ``schema`` when no batch has been written.
     """
-    folders = [path for batch, path in batches(spark, table).items() if before is None or batch < before]
+    return _read([path for batch, path in batches(spark, table).items() if before is None or batch < before], spark, schema)
+
+
+def _read(folders: list[str], spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+#: Batches after which a log's rows so far are written together again.
+COMPACT_EVERY = 16
+
+
+def write_log(df: DataFrame, log: str, batch_id: int) -> None:
+    """Add a batch's rows to a log whose readers open few files, however many batches there were."""
+    write_batch(df, f"{log}/new", batch_id)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        write_batch(read_log(df.sparkSession, log, df.schema, batch_id + 1), f"{log}/all", batch_id)
+
+
+def read_log(spark: SparkSession, log: str, schema: T.StructType, before: int) -> DataFrame:
+    """The log's rows of all batches before ``before``: the last joint file and the batches since."""
+    last = before // COMPACT_EVERY * COMPACT_EVERY - 1
+    for last in (last, last - COMPACT_EVERY):  # the newest may still have to be written
+        joint = batch_folder(spark, f"{log}/all", last) if last >= 0 else None
+        if joint or last < 0:
+            since = [batch_folder(spark, f"{log}/new", k) for k in range(max(last, -1) + 1, before)]
+            return _read([path for path in (joint, *since) if path], spark, schema)
+    return read_batches(spark, f"{log}/new", schema, before)

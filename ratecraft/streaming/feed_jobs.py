@@ -17,8 +17,9 @@ from ratecraft.plans.rating import RatingModels
 from ratecraft.session import lasting_folder, materialize
 from ratecraft.sources import feed as FD
 from ratecraft.sources.tables import read_table, table_version
-from ratecraft.streaming.batches import (batches, feed_table_source, read_batches, read_feed_stream, run_to_end, write_batch,
-                                        write_once)
+from ratecraft.streaming.batches import (batch_folder, feed_table_source, newest_batch, read_batches, read_feed_stream,
+                                        read_log, run_to_end, write_batch, write_log)
+from ratecraft.streaming.bucketed import BucketedTable
 
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("feed_offset", T.LongType()),
@@ -45,43 +46,44 @@ def _quarantine(parsed: DataFrame, out: str, batch_id: int) -> None:
                 f"{out}/quarantine", batch_id)
 
 
-def merge_feed_reviews(spark: SparkSession, folder: str, source: str | None = None,
-                       out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+MERGED_SCHEMA = T.StructType([*DELIVERY_SCHEMA.fields, T.StructField("origin", T.StringType())])
+
+
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """One row per review id: the latest delivery if the feed has one, else the stored review."""
+    cols = [name for name in MERGED_SCHEMA.names if name != "review_id"]
+    newest = rows.groupBy("review_id").agg(
+        F.max_by(F.struct(*cols), F.struct(F.col("origin") == "feed", "arrived_at", "feed_offset")).alias("m"))
+    return newest.select("review_id", "m.*").select(*MERGED_SCHEMA.names)
+
+
+def merge_feed_reviews(spark: SparkSession, folder: str, source: str | None = None, out_dir: str | None = None,
+                       max_files_per_trigger: int | None = None, buckets: int = 32) -> DataFrame:
     """The review table with the feed upserted by review id (feed versions win).
 
-    Each micro-batch appends its latest valid delivery per review to a change
-    log. The merged table is then built in one pass: review rows and logged
-    changes are unioned and grouped once by review id, a feed change
-    outranking the stored review and a later delivery outranking an earlier
-    one. The aggregate is combined map-side, so one shuffle of review ids
-    merges both inputs, and repeated review rows collapse in the same step.
+    The review table is first stored in hash buckets of the review id. Each
+    micro-batch then merges its latest valid delivery per review into the buckets
+    they fall into, so the stored table is right after every batch. Choose
+    ``buckets`` so that one holds a few hundred megabytes. If the review table has
+    changed since the last run, the merge starts anew from its present rows.
     """
     source = source or feed_table_source(folder)
-    out = out_dir or lasting_folder(spark, "merge_feed_reviews", folder, source)
-    stream = read_feed_stream(spark, source, max_files_per_trigger)
+    base = out_dir or lasting_folder(spark, "merge_feed_reviews", folder, source)
+    out = f"{base}/reviews={table_version(spark, folder, 'review')}"
+    table = BucketedTable(spark, f"{out}/table", MERGED_SCHEMA, "review_id", buckets)
+    if not table.written(-1):
+        review = read_table(spark, folder, "review").withColumn("origin", F.lit("review"))
+        table.merge(review.select(*[F.col(f.name) if f.name in review.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                                    for f in MERGED_SCHEMA]), -1, newest_versions)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = FD.parse(batch).cache()
         _quarantine(parsed, out, batch_id)
-        write_batch(FD.latest_per_review(parsed.where("valid")).select(*DELIVERY_SCHEMA.names),
-                    f"{out}/changes", batch_id)
+        table.merge(FD.latest_per_review(parsed.where("valid")).withColumn("origin", F.lit("feed")), batch_id, newest_versions)
         parsed.unpersist()
 
-    run_to_end(stream, handle, f"{out}/checkpoint")
-    changes = read_batches(spark, f"{out}/changes", DELIVERY_SCHEMA)
-    cols = ["user_id", "business_id", "stars", "date", "text"]
-    stored = read_table(spark, folder, "review").select(
-        "review_id", *cols, F.lit("review").alias("origin"),
-        F.struct(F.lit(0).alias("p"), F.lit(None).cast("timestamp").alias("t"),
-                 F.lit(None).cast("long").alias("o")).alias("rank"))
-    fresh = changes.select(
-        "review_id", *cols, F.lit("feed").alias("origin"),
-        F.struct(F.lit(1).alias("p"), F.col("arrived_at").alias("t"), F.col("feed_offset").alias("o")).alias("rank"))
-    merged = (stored.unionByName(fresh).groupBy("review_id")
-              .agg(F.max_by(F.struct(*cols, "origin"), F.col("rank")).alias("m")))
-    table = merged.select("review_id", *[F.col(f"m.{c}").alias(c) for c in cols], F.col("m.origin").alias("origin"))
-    version = max(batches(spark, f"{out}/changes"), default=-1)
-    return write_once(table, f"{out}/table/v={version}_{table_version(spark, folder, 'review')}")
+    run_to_end(read_feed_stream(spark, source, max_files_per_trigger), handle, f"{out}/checkpoint")
+    return table.read().select("review_id", "user_id", "business_id", "stars", "date", "text", "origin")
 
 
 COUNT_SCHEMA = T.StructType([
@@ -90,49 +92,70 @@ COUNT_SCHEMA = T.StructType([
     T.StructField("last_arrival", T.TimestampType()),
 ])
 
+PLACED_SCHEMA = T.StructType([
+    T.StructField("review_id", T.StringType()),
+    T.StructField("feed_offset", T.LongType()),
+    T.StructField("arrived_at", T.TimestampType()),
+    T.StructField("city", T.StringType()),
+])
+
+BUCKET_COUNT_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), *COUNT_SCHEMA.fields])
+
 
-def city_counts(latest: DataFrame, business: DataFrame) -> DataFrame:
-    """``(city, new_reviews, last_arrival)`` over the latest delivery per review.
+def with_city(deliveries: DataFrame, business: DataFrame) -> DataFrame:
+    """Add the city of the reviewed restaurant; null for other businesses and for restaurants without one.
 
     Restaurants with a city are the small side of the join; Spark broadcasts
     them when their measured size allows.
     """
     shops = biz.restaurants(business, ("business_id", "city")).where(F.col("city").isNotNull())
-    return (latest.join(shops, "business_id")
-            .groupBy("city")
-            .agg(F.count_distinct("review_id").alias("new_reviews"), F.max("arrived_at").alias("last_arrival")))
+    return deliveries.join(shops, "business_id", "left")
 
 
-def stream_city_review_counts(spark: SparkSession, folder: str, source: str | None = None,
-                              out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def counts_by_city(placed: DataFrame, *keys: str) -> DataFrame:
+    """``(*keys, city, new_reviews, last_arrival)`` over one row per review."""
+    return (placed.where(F.col("city").isNotNull()).groupBy(*keys, "city")
+            .agg(F.count("*").alias("new_reviews"), F.max("arrived_at").alias("last_arrival")))
+
+
+def stream_city_review_counts(spark: SparkSession, folder: str, source: str | None = None, out_dir: str | None = None,
+                              max_files_per_trigger: int | None = None, buckets: int = 32) -> DataFrame:
     """Running count of new restaurant reviews per city, updated after each micro-batch.
 
-    Valid deliveries of each batch (reduced to the latest per review within
-    the batch) go to a delivery log. After the batch, the counts table is
-    rebuilt from the log up to and including that batch: the latest delivery
-    per review decides its business and arrival, so redeliveries count once
-    and late rows count in full. The counts are written per batch, and the
-    newest version is the answer.
+    The latest delivery of every review is kept with its city, in hash buckets of
+    the review id, and so are each bucket's counts by city. A batch renews only the
+    buckets its reviews fall into, and their counts. A review that is delivered
+    again for another business thereby leaves its old city, also where it was that
+    city's latest arrival. The buckets' counts are added up after every batch. If
+    the business table has changed since the last run, counting starts anew.
     """
     source = source or feed_table_source(folder)
-    out = out_dir or lasting_folder(spark, "stream_city_review_counts", folder, source)
-    stream = read_feed_stream(spark, source, max_files_per_trigger)
+    base = out_dir or lasting_folder(spark, "stream_city_review_counts", folder, source)
+    out = f"{base}/business={table_version(spark, folder, 'business')}"
     business = read_table(spark, folder, "business")
+    placed = BucketedTable(spark, f"{out}/latest", PLACED_SCHEMA, "review_id", buckets)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy("review_id").agg(F.max_by(F.struct("feed_offset", "arrived_at", "city"), F.struct("arrived_at", "feed_offset")).alias("m"))
+        return newest.select("review_id", "m.*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = FD.parse(batch).cache()
         _quarantine(parsed, out, batch_id)
-        write_batch(FD.latest_per_review(parsed.where("valid")).select(*DELIVERY_SCHEMA.names),
-                    f"{out}/deliveries", batch_id)
+        placed.merge(with_city(FD.latest_per_review(parsed.where("valid")), business), batch_id, latest)
         parsed.unpersist()
-        log = read_batches(spark, f"{out}/deliveries", DELIVERY_SCHEMA, before=batch_id + 1)
-        write_batch(city_counts(FD.latest_per_review(log), business), f"{out}/counts", batch_id)
+        renewed, rows = placed.rewritten(batch_id)
+        parts = counts_by_city(rows, "bucket").select(*BUCKET_COUNT_SCHEMA.names)
+        if last := newest_batch(spark, f"{out}/bucket_counts", batch_id):
+            parts = parts.union(spark.read.schema(BUCKET_COUNT_SCHEMA).parquet(last).where(~F.col("bucket").isin(renewed)))
+        write_batch(parts, f"{out}/bucket_counts", batch_id)
+        parts = spark.read.schema(BUCKET_COUNT_SCHEMA).parquet(batch_folder(spark, f"{out}/bucket_counts", batch_id))
+        write_batch(parts.groupBy("city").agg(F.sum("new_reviews").alias("new_reviews"), F.max("last_arrival").alias("last_arrival")),
+                    f"{out}/counts", batch_id)
 
-    run_to_end(stream, handle, f"{out}/checkpoint")
-    counts = batches(spark, f"{out}/counts")
-    if not counts:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    return spark.read.schema(COUNT_SCHEMA).parquet(counts[max(counts)])
+    run_to_end(read_feed_stream(spark, source, max_files_per_trigger), handle, f"{out}/checkpoint")
+    counts = newest_batch(spark, f"{out}/counts")
+    return spark.read.schema(COUNT_SCHEMA).parquet(counts) if counts else spark.createDataFrame([], COUNT_SCHEMA)
 
 
 RATING_SCHEMA = T.StructType([
@@ -172,29 +195,32 @@ def rate_review_stream(spark: SparkSession, folder: str, source: str | None = No
                        models: RatingModels | None = None) -> DataFrame:
     """Ratings of new deliveries by all three models, one micro-batch at a time.
 
-    The models are trained once, when the stream first starts, and stored
-    with its output; a restart loads them, so every batch is rated by the
-    same models. Each batch keeps
-    valid deliveries with visible text, takes every payload once at its
-    first feed offset, drops payloads already rated by earlier batches (a
-    log of payload hashes), rates the rest, and writes the ratings and the
-    newly seen hashes under its batch id.
+    The models are trained when the stream first starts, and stored with its
+    output; a restart loads them, so every batch is rated by the same models. If
+    the reviews or stop words have changed since the last run, new models are
+    trained and the feed is rated anew. Each batch keeps valid deliveries with
+    visible text, takes every payload once at its first feed offset, drops payloads
+    already rated by earlier batches, rates the rest, and writes the ratings and the
+    newly seen payload hashes under its batch id. The log of hashes is joined into
+    one table from time to time, so a batch reads few files.
     """
     source = source or feed_table_source(folder)
-    out = out_dir or lasting_folder(spark, "rate_review_stream", folder, source)
+    base = out_dir or lasting_folder(spark, "rate_review_stream", folder, source)
+    out = f"{base}/reviews={table_version(spark, folder, 'review')}_{table_version(spark, folder, 'stopword')}"
     models = models or RatingModels.stored_or_trained(spark, folder, f"{out}/models")
-    stream = read_feed_stream(spark, source, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = FD.parse(batch).withColumn("payload_key", payload_key()).cache()
         _quarantine(parsed, out, batch_id)
-        seen = read_batches(spark, f"{out}/seen", SEEN_SCHEMA, before=batch_id)
-        firsts = first_per_payload(FD.ratable(parsed)).join(seen, "payload_key", "left_anti").cache()
+        firsts = first_per_payload(FD.ratable(parsed))
+        # Only hashes that this batch repeats are left to join, so the long log itself isn't shuffled.
+        seen = read_log(spark, f"{out}/seen", SEEN_SCHEMA, batch_id).join(firsts.select("payload_key"), "payload_key", "left_semi")
+        firsts = firsts.join(seen, "payload_key", "left_anti").cache()
         cleaned = models.clean(firsts).cache()
         write_batch(models.rate_all(cleaned).select(*RATING_SCHEMA.names), f"{out}/ratings", batch_id)
-        write_batch(firsts.select("payload_key"), f"{out}/seen", batch_id)
+        write_log(firsts.select("payload_key"), f"{out}/seen", batch_id)
         for used in (cleaned, firsts, parsed):
             used.unpersist()
 
-    run_to_end(stream, handle, f"{out}/checkpoint")
+    run_to_end(read_feed_stream(spark, source, max_files_per_trigger), handle, f"{out}/checkpoint")
     return read_batches(spark, f"{out}/ratings", RATING_SCHEMA)

@@ -150,7 +150,7 @@ def test_city_counts_stream_equals_batch(spark, sf, scratch, chunked_feed):
         _arrive(base, files, i, "count_src")
     got = J.stream_city_review_counts(spark, sf, source=f"{base}/count_src",
                                       out_dir=os.path.join(scratch, "counts"), max_files_per_trigger=1)
-    expected = J.city_counts(FP.dedup_review_feed(spark, sf), read_table(spark, sf, "business"))
+    expected = J.counts_by_city(J.with_city(FP.dedup_review_feed(spark, sf), read_table(spark, sf, "business")))
     assert _rows(got) == _rows(expected)
 
 
