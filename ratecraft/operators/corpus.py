@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ratecraft.functions import labels as L
 from ratecraft.functions import text as X
@@ -104,15 +105,28 @@ def stem_vocabulary(stop_free_tokens: DataFrame) -> DataFrame:
 def with_lemmas(rows: DataFrame, lemma: DataFrame) -> DataFrame:
     """Add ``lemmas``: each of ``tokens`` replaced by its lemma when the table has it, else kept.
 
-    ``rows`` must be distinct. Tokens are joined to the lemma table word by word
-    and put together again by position, so the table may have any size.
+    The table is a dictionary, whose size depends on the language and not on the
+    reviews. It travels to the workers once; each looks up the distinct words of a
+    batch, so tokens aren't shuffled and frequent words cost no more than rare ones.
     """
-    keys = [c for c in rows.columns if c != "tokens"]
-    known = lemma.select("word", "lemma").where(F.col("word").isNotNull()).dropDuplicates(["word"])
-    words = rows.select(*keys, F.xxhash64("tokens").alias("_same"), F.posexplode_outer("tokens").alias("at", "word"))
-    placed = F.when(F.col("word").isNotNull(), F.struct("at", "word", F.coalesce("lemma", "word").alias("lemma")))
-    listed = words.join(known, "word", "left").groupBy(*keys, "_same").agg(F.array_sort(F.collect_list(placed)).alias("_words"))
-    return listed.select(*keys, F.col("_words.word").alias("tokens"), F.col("_words.lemma").alias("lemmas"))
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    known = lemma.select("word", F.coalesce("lemma", "word").alias("lemma")).where(F.col("word").isNotNull()).dropDuplicates(["word"])
+    table = known.toArrow()
+    words = rows.sparkSession.sparkContext.broadcast((table.column(0).combine_chunks(), table.column(1).combine_chunks()))
+
+    def replaced(batches):
+        word, lemmas = words.value
+        for batch in batches:
+            lists = batch.column("tokens")
+            distinct = lists.flatten().dictionary_encode()
+            found = pc.coalesce(lemmas.take(pc.index_in(distinct.dictionary, word)), distinct.dictionary)
+            changed = pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), found.take(distinct.indices))
+            yield pa.RecordBatch.from_arrays([*batch.columns, changed], [*batch.schema.names, "lemmas"])
+
+    schema = T.StructType([*rows.schema.fields, T.StructField("lemmas", T.ArrayType(T.StringType()))])
+    return rows.mapInArrow(replaced, schema)
 
 
 def preprocessing_variants(review: DataFrame, stop_words: list[str], lemma: DataFrame) -> DataFrame:

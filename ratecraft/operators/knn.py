@@ -94,8 +94,18 @@ def neighbours(queries: DataFrame, train: DataFrame, k: int, label_cols: tuple[s
 
     ``queries``: ``(query_id, qtext)``; ``train``: ``(train_id, ttext, *label_cols)``.
     ``first`` may hold the result of :func:`first_rows` for the same ``train`` and ``k``.
+    Queries of equal text have equal neighbours and are compared once.
     Returns ``(query_id, rank, train_id, distance, *label_cols)``.
     """
+    texts = materialize(queries.groupBy("qtext").agg(F.min("query_id").alias("asked")))
+    found = _neighbours(texts.select(F.col("asked").alias("query_id"), "qtext"), train, k, label_cols, first)
+    same = queries.join(texts, "qtext").select("query_id", "asked")
+    return same.join(found.withColumnRenamed("query_id", "asked"), "asked").select("query_id", *found.columns[1:])
+
+
+def _neighbours(queries: DataFrame, train: DataFrame, k: int, label_cols: tuple[str, ...],
+                first: DataFrame | None) -> DataFrame:
+    """:func:`neighbours` of queries with distinct texts."""
     k = max(int(k), 1)
     q = queries.select("query_id", "qtext", F.length("qtext").alias("qlen"))
     t = train.select("train_id", "ttext", F.length("ttext").alias("tlen"), *label_cols)

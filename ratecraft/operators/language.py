@@ -12,9 +12,9 @@ trigram occurrences, ``V`` distinct trigrams over all languages and
 
 Unseen trigrams score ``ln(1 / (T(l) + V))``; writing every trigram's term
 as that floor plus a correction ``d(l, g)`` means only trigrams present in
-the profile need a join row. The profile is bounded by the alphabet, not by
-the data; it is broadcast after its size is checked, with a shuffled join
-beyond the bound.
+the profile need a join row. The profile has one row per trigram, with the
+corrections of all languages side by side, so a text's trigram matches one row
+at most. Spark broadcasts it when its measured size allows.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def trigrams(text: Column | str) -> Column:
 
 @dataclass
 class LanguageProfiles:
-    """``grams``: ``(gram, lang, d)`` corrections; ``base``: per language ``ln prior + 0`` and the unseen floor."""
+    """``grams``: each trigram's correction per language (``d_en``, ...); per language the unseen floor and ``ln prior``."""
 
     grams: DataFrame
     floor: dict[str, float]
@@ -67,8 +67,8 @@ def fit(samples: DataFrame, text_col: str = "text", label_col: str = "lang") ->
     log_prior = {lang: (math.log(docs[lang] / all_docs) if docs.get(lang) else None) for lang in LANGUAGES}
     floor_col = F.create_map(*[x for lang in LANGUAGES for x in (F.lit(lang), F.lit(floor[lang]))])
     total_col = F.create_map(*[x for lang in LANGUAGES for x in (F.lit(lang), F.lit(float(totals.get(lang, 0))))])
-    grams = counts.select("gram", "lang", (F.log((F.col("n") + 1) / (total_col[F.col("lang")] + F.lit(float(v))))
-                                           - floor_col[F.col("lang")]).alias("d"))
+    d = F.log((F.col("n") + 1) / (total_col[F.col("lang")] + F.lit(float(v)))) - floor_col[F.col("lang")]
+    grams = counts.groupBy("gram").agg(*[F.sum(F.when(F.col("lang") == lang, d)).alias(f"d_{lang}") for lang in LANGUAGES])
     return LanguageProfiles(grams=grams, floor=floor, log_prior=log_prior)
 
 
@@ -86,7 +86,7 @@ def detect(profiles: LanguageProfiles, docs: DataFrame, id_col: str, text_col: s
     joined = exploded.join(profiles.grams, "gram", "left")
     sums = joined.groupBy(id_col).agg(
         F.max("k").alias("k"),
-        *[F.sum(F.when(F.col("lang") == lang, F.col("d"))).alias(f"_s_{lang}") for lang in LANGUAGES])
+        *[F.sum(f"d_{lang}").alias(f"_s_{lang}") for lang in LANGUAGES])
     scores = []
     for lang in LANGUAGES:
         prior = profiles.log_prior[lang]

@@ -161,6 +161,13 @@ def _margins_by_key(rows: DataFrame, coef: DataFrame, id_col: str) -> DataFrame:
         id_col, "classes", "label", _margin().alias("margin"))
 
 
+def own_margins(model: LogisticModel, rows: DataFrame, id_col: str = "review_id") -> DataFrame:
+    """``(id, classes, label, margin)`` of rows that name their model in ``classes``, for that model's labels."""
+    coef = _beta_table(rows.sparkSession, model.labels, model.beta).withColumnRenamed("label", "_label")
+    return rows.select(id_col, "classes", "places", "weights").join(coef, "classes").select(
+        id_col, "classes", F.col("_label").alias("label"), _margin().alias("margin"))
+
+
 def predict(margin_rows: DataFrame, id_col: str = "review_id") -> DataFrame:
     """``(id, classes, predicted)``: the largest margin rounded to 9 places, ties to the lowest label."""
     key = F.struct(F.round("margin", SCORE_DIGITS), -F.col("label"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators import corpus as C
+from ratecraft.operators import grouped as G
 from ratecraft.operators import naive_bayes as NB
 from ratecraft.operators.evaluation import accuracy, rank_models
 from ratecraft.plans import knn as KP
@@ -90,21 +91,35 @@ def _by_class_count(acc: DataFrame, column: str, value: str) -> DataFrame:
                          F.try_divide(F.col("correct").cast("double"), F.col("total")).alias("accuracy"))
 
 
-def city_naive_bayes_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    """Naive Bayes trained and tested within each city's extract of restaurant reviews.
-
-    The extracts are written once and read back; their cleaned text is
-    checkpointed, then each city's model is fitted on that city's rows only.
-    """
+def _city_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned, labelled reviews of the cities' extracts, which are written once and read back."""
     extracts = reports.write_city_extracts(spark, folder)
     cleaned = C.clean_text(extracts, "text", stop_words(spark, folder)) \
         .select("city", "review_id", "stars", "clean_text").distinct()
-    corpus = materialize(C.with_labels(cleaned))
+    return materialize(C.with_labels(cleaned))
+
+
+def city_naive_bayes_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive Bayes trained and tested within each city's extract of restaurant reviews."""
+    corpus = _city_corpus(spark, folder)
     parts = [_by_class_count(_standard_accuracy(corpus.where(F.col("city") == city)), "city", city)
              for city in reports.EXTRACT_CITIES]
     return _union(parts)
 
 
+def city_logistic_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic regression trained and tested within each city's extract, all cities in the same passes.
+
+    Every city has a row for three and five classes; its accuracy is null if there
+    are no test reviews.
+    """
+    corpus = G.with_exact_split(_city_corpus(spark, folder), "city", LP.TEST_SHARE)
+    rows = materialize(G.tfidf_rows(corpus, "city", stop_words(spark, folder)))
+    found = accuracy(G.logistic_predictions(rows, "city"), ["city", "classes"])
+    wanted = spark.createDataFrame([(city, classes) for city in reports.EXTRACT_CITIES for classes in (3, 5)], "city string, classes int")
+    return wanted.join(found, ["city", "classes"], "left").fillna(0, subset=["correct", "total"])
+
+
 def variant_naive_bayes_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes accuracy for each of the four preprocessing variants, on the same hash split."""
     variants = C.preprocessing_variants(read_table(spark, folder, "review"), stop_words(spark, folder),

@@ -8,8 +8,6 @@ Folders of replaced buckets stay until their owner removes them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,20 +50,22 @@ class BucketedTable:
         new = {k: path for k, path in folders.items() if f"/batch_id={batch_id}/" in path}
         return list(new), self._read(list(new.values())).withColumn("bucket", self._bucket(count))
 
-    def merge(self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of every touched bucket by ``combine`` of its present rows and ``changes`` in one table.
+    def merge(self, changes: DataFrame, batch_id: int, rank: list[str | Column]) -> None:
+        """Add rows; of those with equal key, present ones included, the row of highest ``rank`` stays.
 
-        ``combine`` must keep rows of equal key together, such as a group by the key.
+        Equal rows count once. ``changes`` may repeat keys, but a key repeated very often should be reduced first.
         """
         if self.written(batch_id):
             return
         count, folders = self._index(batch_id)
-        bucket = self._bucket(count)
-        touched = {r[0] for r in changes.select(bucket).distinct().collect()}  # at most one value per bucket
+        touched = {r[0] for r in changes.select(self._bucket(count)).distinct().collect()}  # at most one value per bucket
         present = self._read([path for k, path in folders.items() if k in touched])
+        others = [name for name in self.schema.names if name != self.key]
+        # Dealt out by bucket once; grouping and writing both keep to that.
+        rows = present.unionByName(changes.select(*self.schema.names)).withColumn(_BUCKET, self._bucket(count)).repartition(_BUCKET)
+        newest = rows.groupBy(_BUCKET, self.key).agg(F.max_by(F.struct(*others), F.struct(*rank)).alias("_newest"))
         target = new_attempt(f"{self.path}/rows/batch_id={batch_id}")
-        combine(present.unionByName(changes.select(*self.schema.names))).select("*", bucket.alias(_BUCKET)) \
-            .repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(target)
+        newest.select(self.key, "_newest.*", _BUCKET).write.partitionBy(_BUCKET).parquet(target)
         folders = {k: path for k, path in folders.items() if k not in touched} | {
             int(path.rsplit("=", 1)[1]): path for path in below(self.spark, target, f"{_BUCKET}=*")}
         index = [(count, k, folders.get(k)) for k in range(count)]

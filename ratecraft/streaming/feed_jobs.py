@@ -49,14 +49,6 @@ def _quarantine(parsed: DataFrame, out: str, batch_id: int) -> None:
 MERGED_SCHEMA = T.StructType([*DELIVERY_SCHEMA.fields, T.StructField("origin", T.StringType())])
 
 
-def newest_versions(rows: DataFrame) -> DataFrame:
-    """One row per review id: the latest delivery if the feed has one, else the stored review."""
-    cols = [name for name in MERGED_SCHEMA.names if name != "review_id"]
-    newest = rows.groupBy("review_id").agg(
-        F.max_by(F.struct(*cols), F.struct(F.col("origin") == "feed", "arrived_at", "feed_offset")).alias("m"))
-    return newest.select("review_id", "m.*").select(*MERGED_SCHEMA.names)
-
-
 def merge_feed_reviews(spark: SparkSession, folder: str, source: str | None = None, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None, buckets: int = 32) -> DataFrame:
     """The review table with the feed upserted by review id (feed versions win).
@@ -71,15 +63,16 @@ def merge_feed_reviews(spark: SparkSession, folder: str, source: str | None = No
     base = out_dir or lasting_folder(spark, "merge_feed_reviews", folder, source)
     out = f"{base}/reviews={table_version(spark, folder, 'review')}"
     table = BucketedTable(spark, f"{out}/table", MERGED_SCHEMA, "review_id", buckets)
+    newest = [F.col("origin") == "feed", "arrived_at", "feed_offset"]
     if not table.written(-1):
         review = read_table(spark, folder, "review").withColumn("origin", F.lit("review"))
         table.merge(review.select(*[F.col(f.name) if f.name in review.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                                    for f in MERGED_SCHEMA]), -1, newest_versions)
+                                    for f in MERGED_SCHEMA]), -1, newest)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = FD.parse(batch).cache()
         _quarantine(parsed, out, batch_id)
-        table.merge(FD.latest_per_review(parsed.where("valid")).withColumn("origin", F.lit("feed")), batch_id, newest_versions)
+        table.merge(FD.latest_per_review(parsed.where("valid")).withColumn("origin", F.lit("feed")), batch_id, newest)
         parsed.unpersist()
 
     run_to_end(read_feed_stream(spark, source, max_files_per_trigger), handle, f"{out}/checkpoint")
@@ -135,14 +128,10 @@ def stream_city_review_counts(spark: SparkSession, folder: str, source: str | No
     business = read_table(spark, folder, "business")
     placed = BucketedTable(spark, f"{out}/latest", PLACED_SCHEMA, "review_id", buckets)
 
-    def latest(rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy("review_id").agg(F.max_by(F.struct("feed_offset", "arrived_at", "city"), F.struct("arrived_at", "feed_offset")).alias("m"))
-        return newest.select("review_id", "m.*")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = FD.parse(batch).cache()
         _quarantine(parsed, out, batch_id)
-        placed.merge(with_city(FD.latest_per_review(parsed.where("valid")), business), batch_id, latest)
+        placed.merge(with_city(FD.latest_per_review(parsed.where("valid")), business), batch_id, ["arrived_at", "feed_offset"])
         parsed.unpersist()
         renewed, rows = placed.rewritten(batch_id)
         parts = counts_by_city(rows, "bucket").select(*BUCKET_COUNT_SCHEMA.names)

@@ -9,8 +9,6 @@ import json
 import os
 from datetime import datetime, timedelta
 
-from pyspark.sql import functions as F
-
 from ratecraft.sources.tables import BUSINESS_SCHEMA, REVIEW_FEED_SCHEMA, REVIEW_SCHEMA
 from ratecraft.streaming import batches as B
 from ratecraft.streaming import feed_jobs as J
@@ -43,9 +41,9 @@ def test_merged_table_is_right_after_every_batch(spark, scratch, monkeypatch):
     deliver(spark, folder, 5, ("a", "b9", 2), ("b", "b3", 1))  # earlier than the batch before: loses for a, wins for b
     seen, merge = [], BucketedTable.merge
 
-    def watched(self, changes, batch_id, combine):
-        merge(self, changes, batch_id, combine)
-        merge(self, changes, batch_id, combine)  # a replay changes nothing
+    def watched(self, changes, batch_id, rank):
+        merge(self, changes, batch_id, rank)
+        merge(self, changes, batch_id, rank)  # a replay changes nothing
         seen.append({r.review_id: (r.business_id, r.stars, r.origin) for r in self.read().collect()})
         assert self.read().count() == len(seen[-1])
 
@@ -66,10 +64,9 @@ def test_merged_table_is_right_after_every_batch(spark, scratch, monkeypatch):
 def test_untouched_buckets_are_not_rewritten(spark, scratch):
     rows = lambda ids, v: spark.createDataFrame([(i, v) for i in ids], "key long, v int")
     table = BucketedTable(spark, os.path.join(scratch, "buckets"), rows([1], 1).schema, "key", 8)
-    newest = lambda df: df.groupBy("key").agg(F.max("v").alias("v"))
-    table.merge(rows(range(200), 0), 0, newest)
+    table.merge(rows(range(200), 0), 0, ["v"])
     before = set(table.read().inputFiles())
-    table.merge(rows([5], 1), 1, newest)
+    table.merge(rows([5], 1), 1, ["v"])
     assert len(before - set(table.read().inputFiles())) == 1 and len(before) == 8
     assert sorted((r.key, r.v) for r in table.read().collect()) == [(k, int(k == 5)) for k in range(200)]
 

@@ -140,3 +140,15 @@ def test_written_corpus_reads_back_with_labels(spark, sf, scratch):
     assert sorted((r.clean_text, r.stars) for r in written.collect()) == sorted(
         (r.text, r.stars) for r in back.collect())
     assert back.where(F.col("text") == "").count() == written.where(F.col("clean_text") == "").count()
+
+
+def test_lemmas_of_odd_word_lists(spark):
+    from ratecraft.operators.corpus import with_lemmas
+
+    # Made-up words for the test; the dictionary repeats a word and lacks a lemma.
+    lemma = spark.createDataFrame([("worst", "bad"), ("dishes", "dish"), ("dishes", "dish"), ("odd", None), (None, "x")], "word string, lemma string")
+    rows = spark.createDataFrame([(1, ["worst", "dishes", "worst", "new"]), (2, []), (3, ["odd", "dishes"])], "id int, tokens array<string>")
+    for parts in (1, 3):
+        got = {r.id: (r.tokens, r.lemmas) for r in with_lemmas(rows.repartition(parts), lemma).collect()}
+        assert got == {1: (["worst", "dishes", "worst", "new"], ["bad", "dish", "bad", "new"]), 2: ([], []), 3: (["odd", "dishes"], ["odd", "dish"])}
+    assert with_lemmas(rows, lemma.limit(0)).where("tokens != lemmas").count() == 0
