@@ -19,7 +19,7 @@ def copy_groups(docs: DataFrame, salts: int = 32, id_col: str = "doc_id", text_c
     One row per document: id, keep_id (the copy with the most characters, then
     the smallest id), group_size, kept, text_sha256. Null texts count as empty;
     all empty texts are equal. Rows that repeat both id and text share one
-    verdict. Null ids lose every tie. Other columns are ignored.
+    verdict. Ids may have any type that can be ordered; null ids lose every tie. Other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.length(text).alias("n_chars"), F.regexp_replace(text, SPACE + "+", "").alias("plain"))
@@ -27,12 +27,12 @@ def copy_groups(docs: DataFrame, salts: int = 32, id_col: str = "doc_id", text_c
     rows = rows.select("id", "n_chars", "plain", F.sha2("plain", 256).alias("digest"), F.xxhash64("plain").alias("check"))
 
     merged = ["digest", "check", "plain"]
-    best = F.struct("n_chars", F.bitwise_not("id").alias("id_down")).alias("best")  # larger for smaller ids
-    combined = [F.max("best").alias("best"), F.sum("copies").alias("copies")]
+    best = F.struct(-F.col("n_chars"), F.col("id").isNull(), "id").alias("best")
+    combined = [F.min("best").alias("best"), F.sum("copies").alias("copies")]
     salted = (rows.select(*merged, best, F.lit(1).alias("copies"), F.pmod(F.xxhash64("id"), F.lit(salts)).alias("salt"))
               .groupBy(*merged, "salt").agg(*combined))
     winners = salted.groupBy(*merged).agg(*combined).select(
-        "digest", "check", F.bitwise_not("best.id_down").alias("keep_id"), F.col("copies").alias("group_size"))
+        "digest", "check", F.col("best.id").alias("keep_id"), F.col("copies").alias("group_size"))
 
     return rows.select("id", "digest", "check").join(winners, ["digest", "check"]).select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),

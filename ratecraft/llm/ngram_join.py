@@ -1,8 +1,9 @@
 """Similarity join of documents by the Jaccard index of their word n-grams.
 
-The global order of n-grams (by hash) is cut into fragments, and with it every
-document's set into segments. Similar sets differ in so few n-grams that some
-segment is untouched, so only documents that share a whole segment are compared. Overlaps are counted fragment by fragment and summed per pair.
+Similar sets differ in so few n-grams that, cut into segments by hash, some segment is
+untouched. So only documents that share a whole segment are compared. Their overlaps
+are counted by vertical partitions: the global order of n-grams (by hash) is cut into
+fragments, each fragment's partial overlaps are counted on their own, and summed per pair.
 """
 
 from __future__ import annotations
@@ -14,16 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.llm.blocks import sorted_groups, ties
 from ratecraft.llm.components import connected_components
 from ratecraft.llm.tables import read, stored
 from ratecraft.llm.words import Words, mix, run_hashes, window_starts, words_of
 from ratecraft.session import ship_package
 
-#: Fragments in which the overlap of a pair is counted.
-PARTS = 4
-#: Sets that share a segment are compared pair by pair up to this many, and through a common hub beyond
-#: it. What hubs leave open are small groups; the number grows with every level, so that levels end soon.
-FEW, FEW_GROWTH = 16, 8
+#: Cells of the table of sets and n-grams that is counted at once; bounds the width of a fragment.
+FRAGMENT_CELLS = 1 << 21
+#: Sets compared with each other in one step. Larger groups are cut into blocks.
+GROUP = 512
 #: Ratio between the bounds of neighbouring size classes; the sets of a class are cut alike.
 CLASS_RATIO = 1.5
 #: Highest chance that a pair at the threshold shares no whole segment.
@@ -116,67 +117,81 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def with_partners(members: DataFrame) -> DataFrame:
-    """Members of buckets that hold more than one set, with their number ``n``."""
-    return members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1"), "bucket")
-
-
-class _Join:
-    """Links between sets, each pair of candidates compared once per level."""
-
-    def __init__(self, sets: DataFrame, threshold: float) -> None:
-        self.sets, self.threshold = sets, threshold
-        self.weight: DataFrame | None = None
-        self.few = FEW
-
-    def similar(self, size_a: str | Column, size_b: str | Column, shared: str | Column) -> Column:
-        """Whether shared / union reaches the threshold, in whole numbers."""
-        a, b, shared = (F.col(x) if isinstance(x, str) else x for x in (size_a, size_b, shared))
-        return F.lit(round(self.threshold * 100)) * (a + b - shared) <= 100 * shared
-
-    def overlaps(self, pairs: DataFrame) -> DataFrame:
-        """(a, b, size_a, size_b, shared): partial overlaps of each fragment, summed per pair."""
-        a = self.sets.select(F.col("node").alias("a"), "part", F.col("grams").alias("grams_a"), F.col("size").alias("size_a"))
-        b = self.sets.select(F.col("node").alias("b"), "part", F.col("grams").alias("grams_b"), F.col("size").alias("size_b"))
-        # Written first, so that Spark knows when the pairs are few and the sets can stay where they are.
-        return (stored(pairs, "compared_pairs").join(a, "a").join(b, ["b", "part"])
-                .select("a", "b", "size_a", "size_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("shared"))
-                .groupBy("a", "b").agg(F.first("size_a").alias("size_a"), F.first("size_b").alias("size_b"), F.sum("shared").alias("shared")))
-
-    def level(self, members: DataFrame, pairs: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Links found among ``members`` (bucket, node, size, n) and ``pairs`` (a, b); what is left to compare."""
-        few, many = members.filter(F.col("n") <= self.few), stored(members.filter(F.col("n") > self.few), "crowded_segments")
-        self.few *= FEW_GROWTH
-        near = self.similar("size_a", "size_b", F.least("size_a", "size_b"))
-        direct = (few.select("bucket", F.col("node").alias("a"), F.col("size").alias("size_a"))
-                  .join(few.select("bucket", F.col("node").alias("b"), F.col("size").alias("size_b")), "bucket")
-                  .filter((F.col("a") < F.col("b")) & near).select("a", "b").distinct())
-        direct = direct if pairs is None else direct.union(pairs).distinct()
-
-        # The set that shared most segments with others is the hub of a crowded bucket: the
-        # more typical it is, the fewer n-grams do the others share that it lacks.
-        if self.weight is None:
-            self.weight = stored(members.groupBy("node").agg(F.sum("n").alias("weight")), "set_weights")
-        hubs = many.join(self.weight, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
-        stars = many.join(hubs, "bucket").filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-        stars = stored(self.overlaps(stars), "hub_overlaps").withColumn("linked", self.similar("size_a", "size_b", "shared"))
-        found = self.overlaps(direct).filter(self.similar("size_a", "size_b", "shared")).select("a", "b")
-        links = found.union(stars.filter("linked").select("a", "b"))
-
-        # Two sets linked to the hub are connected. Others can be similar only if they share n-grams
-        # that the hub lacks, or if both lie in the hub so far that their common part may suffice.
-        open_hubs = stars.filter("not linked").select("a").distinct()
-        left = stars.join(open_hubs, "a")
-        x = left.filter("not linked").select("a", F.col("b").alias("x"), F.col("size_b").alias("size_x"), F.col("shared").alias("in_x"))
-        y = left.select("a", F.col("b").alias("y"), F.col("size_b").alias("size_y"), F.col("shared").alias("in_y"), "linked")
-        within = (x.join(y, "a").filter((F.col("linked") | (F.col("x") < F.col("y"))) & self.similar("size_x", "size_y", F.least("in_x", "in_y")))
-                  .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-        hub = self.sets.select(F.col("node").alias("a"), "part", F.col("grams").alias("grams_a"))
-        other = self.sets.select(F.col("node").alias("b"), "part", "grams", "size")
-        beyond = (left.select("a", "b").join(hub, "a").join(other, ["b", "part"])
-                  .select(F.explode(F.array_except("grams", "grams_a")).alias("gram"), "a", F.col("b").alias("node"), "size")
-                  .select(F.xxhash64("a", "gram").alias("bucket"), "node", "size").distinct())
-        return links, within, beyond
+def shared_grams(sizes: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """How many n-grams each pair of sets has in common; ``grams`` holds one set after the other."""
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    names, place, count = np.unique(grams, return_inverse=True, return_counts=True)
+    common = (count > 1)[place]
+    owner, place = owner[common], (np.cumsum(count > 1) - 1)[place[common]]
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[order], place[order]
+    shared = np.zeros((len(sizes), len(sizes)), np.float32)
+    width = max(1, FRAGMENT_CELLS // len(sizes))
+    for start in range(0, int(place[-1]) + 1 if len(place) else 0, width):
+        part = slice(*np.searchsorted(place, [start, start + width]))
+        fragment = np.zeros((len(sizes), width), np.float32)
+        fragment[owner[part], place[part] - start] = 1
+        shared += fragment @ fragment.T
+    return shared.astype(np.int64)
+
+
+def _linked(threshold: float):
+    """Maps sets sorted by group to (a, b) that connect all similar sets of a group."""
+    percent = round(threshold * 100)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, ["leader", "low", "high"]):
+            nodes, sizes = (group.column(name).to_numpy() for name in ("node", "size"))
+            shared = shared_grams(sizes, group.column("grams").chunk(0).flatten().to_numpy())
+            link = percent * (sizes[:, None] + sizes - shared) <= 100 * shared
+            np.fill_diagonal(link, False)
+            tied = ties(link)
+            some = tied != np.arange(len(tied))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[some]), pa.array(nodes[tied][some])], ["a", "b"])
+    return run
+
+
+def _compared(sets: DataFrame, places: DataFrame, threshold: float) -> DataFrame:
+    """Links among the sets of every place (leader, low, high), from (node, places)."""
+    group = ["leader", "low", "high"]
+    sent = sets.join(places, "node").select(F.explode("places").alias("place"), "node", "size", "grams").select("place.*", "node", "size", "grams")
+    return stored(sent.repartition(*group).sortWithinPartitions(*group).mapInArrow(_linked(threshold), "a long, b long"), "similar_sets")
+
+
+def _place(low: str, high: str) -> Column:
+    return F.struct("leader", F.col(low).cast("int").alias("low"), F.col(high).cast("int").alias("high"))
+
+
+def links_of_groups(sets: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
+    """(a, b) links that connect all similar sets (node, size, grams) of every group (leader, node).
+
+    A group is dealt into blocks. Each block is compared with itself and with the
+    group's first block, which connects nearly all copies of one text, however many
+    there are. Only sets outside the group's largest component are then compared with
+    all others of the group; two sets of one component need no link of their own.
+    """
+    blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("blocks"))
+    members = stored(members.join(blocks, "leader").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("first", F.lit(0)), "set_blocks")
+    with_first = F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
+    places = (members.select("node", "leader", "first", F.explode(with_first).alias("at"))
+              .groupBy("node").agg(F.collect_list(_place("first", "at")).alias("places")))
+    links = _compared(sets, places, threshold)
+    large = members.filter("blocks > 1")
+    if large.isEmpty():
+        return links
+
+    component = connected_components(links)
+    large = stored(large.join(component, "node", "left").withColumn("component", F.coalesce("component", "node")), "large_groups")
+    sizes = large.groupBy("leader", "component").count()
+    main = sizes.groupBy("leader").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    apart = large.join(main, "leader").filter("component != main").select("leader", "node", "blocks")
+    rounds = apart.groupBy("leader").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("rounds"))
+    apart = apart.join(rounds, "leader").withColumn("round", F.pmod(F.xxhash64("node"), "rounds").cast("int"))
+    # Every block of the group meets every block of sets that lie apart.
+    theirs = apart.select("node", "leader", "round", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    all_sets = large.join(rounds, "leader").select("node", "leader", F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)).alias("round"), "block")
+    places = theirs.unionByName(all_sets).groupBy("node").agg(F.collect_set(_place("round", "block")).alias("places"))
+    return links.union(_compared(sets, places, threshold))
 
 
 def near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -204,32 +219,20 @@ def near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8, id_col:
         names, doc = names[new[doc]], doc[new[doc]]
         return [_signed(names), _signed(s.names[doc])]
 
-    def parts(ids: pa.Array, s: Sets) -> list[pa.Array]:
-        part = (s.grams >> np.uint64(32)) * np.uint64(PARTS) >> np.uint64(32)
-        at = np.searchsorted(s.doc * PARTS + part.astype(np.int64), np.arange(len(s.sizes) * PARTS + 1))
-        lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), _signed(s.grams))
-        return [_signed(np.repeat(s.names, PARTS)), pa.array(np.tile(np.arange(PARTS), len(s.sizes))), lists, pa.array(np.repeat(s.sizes, PARTS))]
+    def whole(ids: pa.Array, s: Sets) -> list[pa.Array]:
+        return [_signed(s.names), pa.array(s.sizes), pa.ListArray.from_arrays(pa.array(s.bounds.astype(np.int32)), _signed(s.grams))]
 
     found = _mapped(rows.filter(F.col("id").isNotNull()), segments, "bucket long, node long", words).repartition("bucket")  # one shuffle for both uses
-    shared = found.groupBy("bucket").agg(F.min("node").alias("a"), F.max("node").alias("b")).filter("a != b").select("bucket")
-    members = stored(with_partners(stored(found.join(shared, "bucket").distinct(), "shared_segments").join(classes.select("node", "size"), "node")), "shared_segments")
+    # The least set of a segment leads its group; groups with one leader are one group.
+    shared = found.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader != last")
+    members = stored(found.join(shared, "bucket").select("leader", "node").distinct(), "set_groups")
     compared = classes.join(members.select("node").distinct(), "node").select("id")
-    sets = stored(_mapped(rows.join(compared, "id"), parts, "node long, part long, grams array<long>, size long", words).dropDuplicates(["node", "part"]),
-                  "compared_sets")
-
-    join, pairs, links = _Join(sets, threshold), None, []
-    while True:
-        found, pairs, members = join.level(members, pairs)
-        links.append(stored(found, "similar_sets"))
-        pairs, members = stored(pairs, "pairs_left"), stored(with_partners(stored(members, "beyond_hubs")), "members_left")
-        if pairs.isEmpty() and members.isEmpty():
-            break
-    edges = links[0]
-    for more in links[1:]:
-        edges = edges.union(more)
-    ids = [classes.select(F.col("node").alias(end), F.col("id").alias(f"id_{end}")) for end in "ab"]
-    component = connected_components(edges.join(ids[0], "a").join(ids[1], "b").select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
-    lowest = classes.join(component.withColumnRenamed("node", "id"), "id", "left").select("node", F.coalesce("component", "id").alias("component_id"))
+    sets = stored(_mapped(rows.join(compared, "id"), whole, "node long, size long, grams array<long>", words).dropDuplicates(["node"]), "compared_sets")
+    edges = links_of_groups(sets, members, threshold)
+    component = connected_components(edges)
+    least = classes.join(component, "node").groupBy("component").agg(F.min("id").alias("least"))
+    lowest = (classes.join(component, "node", "left").join(least, "component", "left")
+              .select("node", F.coalesce("least", "id").alias("component_id")))
     return known.join(lowest, "node", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
         F.when((F.col("size") > 0) & F.col("id").isNotNull(), F.col("component_id")).otherwise(F.col("id")).alias("component_id"))

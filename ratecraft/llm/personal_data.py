@@ -134,8 +134,9 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
         return F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
 
     masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, finish)
-    found = find_personal_data(docs.select("*"), text_col)
-    return found.withColumn(text_col, F.when(F.size("spans") > 0, masked).otherwise(text)).select(*docs.columns)
+    names = [f"_own_{name}" if name == "spans" else name for name in docs.columns]
+    found = find_personal_data(docs.toDF(*names), text_col)
+    return found.withColumn(text_col, F.when(F.size("spans") > 0, masked).otherwise(text)).select(*names).toDF(*docs.columns)
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,20 +20,33 @@ TOXIC_SCORE = 0.5
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below ``TOXIC_SCORE``."""
-    scored = toxicity.score_toxicity(docs, toxicity.fitted_index(spark, folder, docs))
-    return scored.filter(F.col("score") < TOXIC_SCORE).select(*docs.columns)
+    names = [f"_own_{name}" if name in ("score", "evidence") else name for name in docs.columns]
+    scored = toxicity.score_toxicity(docs.toDF(*names), toxicity.fitted_index(spark, folder, docs))
+    return scored.filter(F.col("score") < TOXIC_SCORE).select(*names).toDF(*docs.columns)
+
+
+def _named_rows(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a digest of id and text: an id alone may stand for several texts."""
+    name = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.lit(":"), F.coalesce("text", F.lit("")))
+    return docs.withColumn("_row", F.unhex(F.sha2(name, 256)))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    return rows.join(dropped.select("row._row"), "_row", "left_anti")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every text; documents without an id stay, as no verdict can name them."""
-    dropped = exact_dedup.copy_groups(docs).filter("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of every text, and one of rows that repeat both id and text."""
+    rows = _named_rows(docs)
+    copies = exact_dedup.copy_groups(rows.select(F.struct("doc_id", "_row").alias("row"), "text"), id_col="row")
+    return _without(rows, copies.filter("not kept")).dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of every group linked by 5-word shingles at a Jaccard index of 0.8."""
-    dropped = ngram_join.near_copies(docs).filter("component_id != doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = _named_rows(docs)
+    copies = ngram_join.near_copies(rows.select(F.struct("doc_id", "_row").alias("row"), "text"), id_col="row")
+    return _without(rows, copies.filter("component_id != row")).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratecraft.llm.blocks import sorted_groups, ties
 from ratecraft.llm.components import connected_components
 from ratecraft.llm.tables import read, stored
 from ratecraft.session import ship_package
@@ -95,26 +96,6 @@ def _decoded(directions: float, threshold: float):
     return run
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """The rows of each key, from batches sorted by ``keys``; a key may go on in the next batch."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [batch.column(k).to_numpy() for k in keys]
-        new = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
-        if held and any(held[-1].column(k)[-1].as_py() != c[0] for k, c in zip(keys, columns)):
-            yield pa.Table.from_batches(held)
-            held = []
-        edges = [0, *new.tolist(), batch.num_rows]
-        for start, end in zip(edges[:-2], edges[1:-1]):
-            yield pa.Table.from_batches([*held, batch.slice(start, end - start)])
-            held = []
-        held.append(batch.slice(edges[-2]))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _compared_before(leaders: pa.ListArray, leader: int) -> np.ndarray:
     """Whether two vectors also share a group with a smaller leader, for every pair."""
     row = np.repeat(np.arange(len(leaders)), np.diff(leaders.offsets.to_numpy()))
@@ -130,8 +111,7 @@ def _compared_before(leaders: pa.ListArray, leader: int) -> np.ndarray:
 def _linked(threshold: float):
     """Maps rows sorted by group to (node, links not counted in another group, node it is tied to)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, ["leader", "low", "high"]):
-            group = group.combine_chunks()
+        for group in sorted_groups(batches, ["leader", "low", "high"]):
             if group.num_rows < 2:
                 continue
             take = lambda name: group.column(name).chunk(0)
@@ -144,14 +124,9 @@ def _linked(threshold: float):
             if not link.any():
                 continue
             counted = link & ~_compared_before(take("leaders"), take("leader")[0].as_py())
-            tied, before = np.arange(len(x)), None
-            while before is None or (tied != before).any():  # each takes the least of its links' ties
-                before = tied
-                tied = np.minimum(tied, np.where(link, tied, len(x)).min(1))
-                tied = tied[tied]
             some = link.any(1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes[some]), pa.array((counted @ take("copies").to_numpy())[some]), pa.array(nodes[tied][some])], ["node", "n", "tied"])
+                [pa.array(nodes[some]), pa.array((counted @ take("copies").to_numpy())[some]), pa.array(nodes[ties(link)][some])], ["node", "n", "tied"])
     return run
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from ratecraft.llm import ngram_join
 from ratecraft.llm.components import connected_components
 from ratecraft.llm.exact_dedup import copy_groups
 from ratecraft.llm.ngram_join import near_copies
@@ -43,9 +45,9 @@ def linked(texts, n, percent):
     return {(k, len(sets[k]), component[k]) for k in texts}
 
 
-@pytest.mark.parametrize("n,percent,few", [(3, 90, 64), (5, 80, 64), (3, 90, 4), (5, 80, 2)])
-def test_near_copies(monkeypatch, docs, texts, n, percent, few):
-    monkeypatch.setattr("ratecraft.llm.ngram_join.FEW", few)  # crowded groups go through hubs
+@pytest.mark.parametrize("n,percent,group", [(3, 90, 512), (5, 80, 512), (3, 90, 4), (5, 80, 2)])
+def test_near_copies(monkeypatch, docs, texts, n, percent, group):
+    monkeypatch.setattr(ngram_join, "GROUP", group)  # larger groups are compared in blocks
     assert {tuple(r) for r in near_copies(docs, n, percent / 100).collect()} == linked(texts, n, percent)
 
 
@@ -68,3 +70,21 @@ def test_repeated_passages(docs, texts):
 
 def test_empty_tables(no_docs):
     assert not copy_groups(no_docs).collect() and not near_copies(no_docs).collect() and not remove_repeats(no_docs).collect()
+
+
+def test_many_texts_on_one_template_and_around_the_threshold(spark, monkeypatch):
+    # Made up for the test: 500 texts share 70 to 95 of 100 words with one template, some of them with each other.
+    rng = random.Random(3)
+    template = [f"w{k}" for k in range(100)]
+    texts = {}
+    for k in range(500):
+        text = list(template)
+        start, n = rng.choice([0, 40, 95]), rng.choice([1, 3, 5, 30])
+        text[start:start + n] = [f"n{rng.randrange(4)}x{k % 25}_{j}" for j in range(n)]
+        texts[k] = " ".join(text)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    expected = linked(texts, 3, 90)
+    assert len({row[2] for row in expected}) > 5
+    for group in (512, 40):  # small groups are compared in blocks
+        monkeypatch.setattr(ngram_join, "GROUP", group)
+        assert {tuple(r) for r in near_copies(frame, 3, 0.9).collect()} == expected
