@@ -20,7 +20,7 @@ _BUCKET = "_bucket"
 class BucketedTable:
     """The table below ``path``; ``buckets`` is fixed by the first batch that is written."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int = 32) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int = 16) -> None:
         self.spark, self.path, self.schema, self.key, self.buckets = spark, path, schema, key, buckets
 
     def _index(self, before: int | None = None) -> tuple[int, dict[int, str]]:
@@ -58,7 +58,7 @@ class BucketedTable:
         if self.written(batch_id):
             return
         count, folders = self._index(batch_id)
-        touched = {r[0] for r in changes.select(self._bucket(count)).distinct().collect()}  # at most one value per bucket
+        touched = {r[0] for r in changes.select(self._bucket(count)).distinct().collect()} if folders else set()  # one value a bucket
         present = self._read([path for k, path in folders.items() if k in touched])
         others = [name for name in self.schema.names if name != self.key]
         # Dealt out by bucket once; grouping and writing both keep to that.

@@ -50,7 +50,7 @@ MERGED_SCHEMA = T.StructType([*DELIVERY_SCHEMA.fields, T.StructField("origin", T
 
 
 def merge_feed_reviews(spark: SparkSession, folder: str, source: str | None = None, out_dir: str | None = None,
-                       max_files_per_trigger: int | None = None, buckets: int = 32) -> DataFrame:
+                       max_files_per_trigger: int | None = None, buckets: int = 16) -> DataFrame:
     """The review table with the feed upserted by review id (feed versions win).
 
     The review table is first stored in hash buckets of the review id. Each
@@ -112,7 +112,7 @@ def counts_by_city(placed: DataFrame, *keys: str) -> DataFrame:
 
 
 def stream_city_review_counts(spark: SparkSession, folder: str, source: str | None = None, out_dir: str | None = None,
-                              max_files_per_trigger: int | None = None, buckets: int = 32) -> DataFrame:
+                              max_files_per_trigger: int | None = None, buckets: int = 16) -> DataFrame:
     """Running count of new restaurant reviews per city, updated after each micro-batch.
 
     The latest delivery of every review is kept with its city, in hash buckets of
