@@ -20,8 +20,10 @@ from ratecraft.session import ship_package
 #: Labelled examples drawn per class, terms kept, and the least z score of a term. They bound the index.
 EXAMPLES_PER_CLASS, MOST_TERMS, LEAST_Z = 3000, 2000, 5.0
 NEIGHBOURS = 15
-#: Examples per block of a posting list.
-BLOCK = 64
+#: Examples per block of a posting list, and blocks of each document that are searched first.
+BLOCK, FIRST_BLOCKS = 64, 8
+#: Cosines of documents and examples that are held at once.
+MOST_COSINES = 1 << 20
 
 
 def distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,7 +44,11 @@ def places(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 class BlockMaxIndex:
-    """Exact cosine search over examples, block by block in order of the best possible score."""
+    """Exact cosine search over examples, for many documents at once.
+
+    The blocks with the best possible scores are searched first. Others follow only
+    where their best possible score reaches the cosines found so far.
+    """
 
     def __init__(self, example: np.ndarray, term: np.ndarray, count: np.ndarray, label: np.ndarray, weight: np.ndarray,
                  terms: np.ndarray, idf: np.ndarray, prior: float, norm: np.ndarray | None = None,
@@ -59,46 +65,75 @@ class BlockMaxIndex:
         value = value / np.maximum(norm, 1e-9)[example]
         order = np.lexsort((example, term))
         self.example, self.value = example[order], value[order]
-        self.starts = np.searchsorted(term[order], np.arange(len(terms) + 1))
-        self.block_max = np.zeros((len(terms), -(-len(label) // BLOCK)))
+        self.blocks = max(1, -(-len(label) // BLOCK))
+        #: Where the postings of each term's blocks start.
+        self.starts = np.searchsorted(term[order] * self.blocks + self.example // BLOCK, np.arange(len(terms) * self.blocks + 1))
+        self.block_max = np.zeros((len(terms), self.blocks))
         np.maximum.at(self.block_max, (term, example // BLOCK), value)
 
-    def nearest(self, term: np.ndarray, count: np.ndarray, k: int, norm: float | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` most similar examples and their cosines; the first examples win ties."""
-        query = (1 + np.log(count)) * self.idf[term]
-        query = query / max(np.sqrt((query ** 2).sum()) if norm is None else norm, 1e-9)
-        bound = query @ self.block_max[term]
-        found, cosine = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(found) == k and bound[block] < cosine[-1] - 1e-12:
-                break
-            score = np.zeros(BLOCK)
-            for t, weight in zip(term, query):
-                lo, hi = self.starts[t], self.starts[t + 1]
-                lo, hi = lo + np.searchsorted(self.example[lo:hi], [block * BLOCK, (block + 1) * BLOCK])
-                score[self.example[lo:hi] - block * BLOCK] += weight * self.value[lo:hi]
-            hits = np.flatnonzero(score)
-            found, cosine = np.append(found, hits + block * BLOCK), np.append(cosine, score[hits])
-            best = np.lexsort((found, -np.round(cosine, 12)))[:k]
-            found, cosine = found[best], cosine[best]
-        return found, cosine
-
-    def scores(self, words: Words) -> list[tuple[float, list[int]]]:
-        """``score`` of each document of a slice."""
+    def _add(self, cosine: np.ndarray, wanted: np.ndarray, doc: np.ndarray, term: np.ndarray, query: np.ndarray) -> None:
+        """Add up the postings of every document's terms in its ``wanted`` blocks."""
+        pair, block = np.nonzero(wanted[doc])
+        at = term[pair] * self.blocks + block
+        lengths = self.starts[at + 1] - self.starts[at]
+        ends = np.cumsum(lengths)
+        posting = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[at] - ends + lengths, lengths)
+        pair = np.repeat(pair, lengths)
+        cosine += np.bincount(doc[pair] * cosine.shape[1] + self.example[posting], query[pair] * self.value[posting],
+                              cosine.size).reshape(cosine.shape)
+
+    def nearest(self, doc: np.ndarray, term: np.ndarray, count: np.ndarray, k: int, norm: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cosines of documents (rows) and examples, and which of them are the ``k`` nearest.
+
+        ``doc``, ``term`` and ``count`` hold the indexed terms of each document, in
+        order; ``norm`` the length of its vector. The first examples win ties;
+        examples without a common term are never near.
+        """
+        query = (1 + np.log(count)) * self.idf[term] / np.maximum(norm, 1e-9)[doc]
+        bound = np.zeros((len(norm), self.blocks))
+        some = np.flatnonzero(np.diff(doc, prepend=-1))
+        if len(some):
+            bound[doc[some]] = np.add.reduceat(query[:, None] * self.block_max[term], some)
+        cosine = np.zeros((len(norm), max(len(self.label), k)))
+
+        def kth() -> np.ndarray:
+            return np.partition(cosine, -k, axis=1)[:, -k, None]
+
+        wanted = bound > 0
+        if self.blocks > FIRST_BLOCKS:
+            first = wanted & (bound >= np.partition(bound, -FIRST_BLOCKS, axis=1)[:, -FIRST_BLOCKS, None])
+            self._add(cosine, first, doc, term, query)
+            wanted &= ~first & (bound >= kth() - 1e-12)
+        self._add(cosine, wanted, doc, term, query)
+        cosine = np.round(cosine, 12)
+        least = kth()
+        tied = cosine == least
+        room = k - (cosine > least).sum(1, keepdims=True)
+        return cosine, ((cosine > least) | tied & (np.cumsum(tied, axis=1) <= room)) & (cosine > 0)
+
+    def scores(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The score of each document of a slice, and its nearest examples as (document, example), best first."""
         doc, hashes, count = distinct_words(words)
         norm = np.sqrt(np.bincount(doc, ((1 + np.log(count)) * self.word_idf[places(hashes, self.vocabulary)]) ** 2, words.n_docs))
         term = places(hashes, self.terms)
         doc, term, count = doc[term >= 0], term[term >= 0], count[term >= 0]
-        bounds = np.searchsorted(doc, np.arange(words.n_docs + 1))
-        return [self.score(term[a:b], count[a:b], n) for a, b, n in zip(bounds, bounds[1:], norm)]
-
-    def score(self, term: np.ndarray, count: np.ndarray, norm: float) -> tuple[float, list[int]]:
-        """The share of similarity on toxic examples, drawn towards the prior, and the examples."""
-        if not len(term):
-            return self.prior, []
-        found, cosine = self.nearest(term, count, NEIGHBOURS, norm)
-        votes = cosine * self.weight[found]
-        return float(((votes * self.label[found]).sum() + 0.1 * self.prior) / (votes.sum() + 0.1)), found.tolist()
+        score, found = np.full(words.n_docs, self.prior), []
+        rows = np.unique(doc)  # all others have no indexed term
+        step = max(1, MOST_COSINES // max(len(self.label), 1))
+        for at in range(0, len(rows), step):
+            some = rows[at:at + step]
+            part = slice(*np.searchsorted(doc, [some[0], some[-1] + 1]))
+            cosine, near = self.nearest(np.searchsorted(some, doc[part]), term[part], count[part], NEIGHBOURS, norm[some])
+            row, example = np.nonzero(near)
+            near = cosine[row, example]
+            votes = near * self.weight[example]
+            # The share of similarity on toxic examples, drawn towards the prior.
+            toxic, total = (np.bincount(row, v, len(some)) for v in (votes * self.label[example], votes))
+            score[some] = (toxic + 0.1 * self.prior) / (total + 0.1)
+            best = np.lexsort((example, -near, row))
+            found.append((some[row[best]], example[best]))
+        document, example = (np.concatenate([f[side] for f in found]) if found else np.zeros(0, np.int64) for side in (0, 1))
+        return score, document, example
 
 
 def _word_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
@@ -202,9 +237,14 @@ def score_toxicity(docs: DataFrame, index: BlockMaxIndex, id_col: str = "doc_id"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
         for batch in batches:
-            results = [r for words in words_of(batch.column(place), lower=True, between=NOT_ALPHANUMERIC) for r in index.scores(words)]
-            scores, evidence = pa.array([r[0] for r in results], pa.float64()), pa.array([r[1] for r in results], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores, evidence], [*batch.schema.names, "score", "evidence"])
+            scores, evidence = [np.zeros(0)], [pa.array([], pa.list_(pa.int32()))]
+            for words in words_of(batch.column(place), lower=True, between=NOT_ALPHANUMERIC):
+                score, document, example = index.scores(words)
+                bounds = np.searchsorted(document, np.arange(words.n_docs + 1)).astype(np.int32)
+                scores.append(score)
+                evidence.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(example.astype(np.int32))))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores)), pa.concat_arrays(evidence)],
+                                             [*batch.schema.names, "score", "evidence"])
 
     source = docs.select(*others)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields)

@@ -69,10 +69,13 @@ def test_block_max_search_is_exact():
     index = BlockMaxIndex(example, term, dense[example, term], np.zeros(500), np.ones(500), np.arange(30, dtype=np.uint64), idf, 0.1)
     weights = np.where(dense > 0, (1 + np.log(np.maximum(dense, 1))) * idf, 0)
     weights /= np.sqrt((weights ** 2).sum(1, keepdims=True))
+    doc, term = np.nonzero(dense[:20])
+    norm = np.sqrt((np.where(dense > 0, (1 + np.log(np.maximum(dense, 1))) * idf, 0)[:20] ** 2).sum(1))
+    cosine, near = index.nearest(doc, term, dense[doc, term], 15, norm)
     for k in range(20):
-        term = np.flatnonzero(dense[k])
-        _, cosine = index.nearest(term, dense[k, term], 15)
-        assert np.allclose(cosine, np.sort(weights @ weights[k])[::-1][:15])
+        expected = np.round(weights @ weights[k], 12)
+        assert np.flatnonzero(near[k]).tolist() == sorted(np.lexsort((np.arange(500), -expected))[:15].tolist())
+        assert np.allclose(cosine[k][near[k]], expected[near[k]])
 
 
 def test_toxicity_on_held_out_labels(spark, data_dir):
