@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratecraft.operators import corpus as C
@@ -64,6 +64,19 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return rank_models(results)
 
 
+def rating_confusion_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Test reviews of each compared model by true and predicted rating, with their share of the true rating."""
+    nb = NP.nb_predict(spark, folder).where(F.col("alpha") == 1.0).withColumn("model", F.concat(F.lit("nb_"), F.col("mode")))
+    knn = KP.knn_predict(spark, folder).withColumn("model", F.lit("knn"))
+    knn = knn.join(knn.agg(F.min("k").alias("k")), "k")
+    logistic = LP.lr_predict(spark, folder).withColumn("model", F.lit("logistic"))
+    columns = ["model", "classes", "label", "predicted"]
+    counts = _union([p.select(*columns) for p in (nb, knn, logistic)]).where("label is not null").groupBy(*columns).agg(F.count("*").alias("reviews"))
+    # One row per pair of ratings, so the window is small.
+    share = F.col("reviews") / F.sum("reviews").over(Window.partitionBy("model", "classes", "label"))
+    return counts.withColumn("share", share)
+
+
 def _standard_accuracy(corpus: DataFrame) -> DataFrame:
     """Naive Bayes accuracy (standard formula, smoothing 1) of one labelled corpus on its 0.8 hash split."""
     train, test = NP.split_long(corpus)

@@ -31,3 +31,10 @@ def append_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The review corpus with every ratable new delivery appended, duplicates kept."""
     parsed = FD.parse(read_table(spark, folder, "review_feed"))
     return FD.append(read_table(spark, folder, "review"), parsed)
+
+
+def feed_rejection_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected deliveries by reason, channel and day of arrival (in UTC, whatever the session's time zone)."""
+    rejected = FD.parse(read_table(spark, folder, "review_feed")).where("not valid")
+    day = F.date_from_unix_date(F.expr("int(floor(unix_micros(arrived_at) / 86400000000))")).alias("arrival_day")
+    return rejected.groupBy("reason", "channel", day).agg(F.count("*").alias("rejected"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from ratecraft.operators.evaluation import rank_models
@@ -51,3 +53,14 @@ def test_model_comparison_equals_each_job(spark, sf):
     for r in logistic.logistic_rating_job(spark, sf).collect():
         want[("logistic", r.classes)] = (r.correct, r.total)
     assert got == want
+
+
+def test_confusion_report_adds_up_to_the_comparison(spark, sf):
+    rows = comparison.rating_confusion_report(spark, sf).collect()
+    right, total, shares = Counter(), Counter(), Counter()
+    for r in rows:
+        total[r.model, r.classes] += r.reviews
+        right[r.model, r.classes] += r.reviews * (r.label == r.predicted)
+        shares[r.model, r.classes, r.label] += r.share
+    assert {(r.model, r.classes): (r.correct, r.total) for r in comparison.compare_models(spark, sf).collect()} == {k: (right[k], total[k]) for k in total}
+    assert all(abs(share - 1) < 1e-9 for share in shares.values())

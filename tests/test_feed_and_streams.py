@@ -7,6 +7,7 @@ import json
 import os
 import shutil
 import time
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -100,6 +101,12 @@ def test_dedup_keeps_latest_valid_delivery(spark, sf):
     assert got == {k: v.feed_offset for k, v in best.items()}
 
 
+def test_rejections_are_counted_by_reason_channel_and_day(spark, sf):
+    invalid = [r for r in FP.parse_review_feed(spark, sf).collect() if not r.valid]
+    expected = Counter((r.reason, r.channel, r.arrived_at.date()) for r in invalid)
+    assert {tuple(r)[:3]: r.rejected for r in FP.feed_rejection_report(spark, sf).collect()} == expected and expected
+
+
 @pytest.fixture(scope="module")
 def chunked_feed(spark, sf, scratch):
     """The feed split by offset into three files, the third held back to arrive later."""
