@@ -7,6 +7,7 @@ host's winning paths.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,25 +24,28 @@ from ratecraft.session import ship_package
 
 #: A path is used on a host if at least this share of its voting pages chose it.
 LEAST_SHARE = 0.1
-#: Characters kept of a path, counted from its end; bounds memory on pages that nest without end.
+#: A longer path is replaced by its digest; bounds memory on pages that nest without end.
 PATH_CHARS = 400
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|select|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"'<]|\"[^\"<]*\"|'[^'<]*')*)>"
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"'<]|\"[^\"<]*\"|'[^'<]*'"
+    # A value may hold "<" if its closing quote ends the attribute; else the quote was left open.
+    r"|(?<==)\"[^\"<]*<[^\"]*\"(?=[\s/>])|(?<==)'[^'<]*<[^']*'(?=[\s/>]))*+)>"
     r"|</?[a-z!?][^><]*>", re.S | re.I)
 _ATTRIBUTE = re.compile(r"([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr label".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = frozenset("html body div section article main td center".split())
-_EXCLUDED = frozenset("nav footer aside form button dialog menu figure head".split())
+_EXCLUDED = frozenset("nav footer aside button dialog menu head".split())
 #: Words in a class, id or role that mark something other than the article.
 _OTHER = re.compile(
     r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo(?:tion)?|cookies?|notice|consent|popup|modal|newsletter|subscribe|"
-    r"sidebar|complementary|menu|nav|navbar|navigation|breadcrumbs?|footer|contentinfo|comments?|replies|disqus|share|sharing|social|related|"
+    r"sidebar|complementary|menu|nav|navbar|navigation|breadcrumbs?|footer|contentinfo|share|sharing|social|related|"
     r"recommended|widget|toolbar|pagination|pager|login|signup|alert|dialog|search)(?:$|[^a-z])", re.I)
+_COMMENTS = re.compile(r"(?:^|[^a-z])(?:comments?(?:list|area|form|section|box|thread|wrap|wrapper|container)?|repl(?:y|ies)|disqus)(?:$|[^a-z])", re.I)
 _HEADER = re.compile(r"(?:^|[^a-z])(?:header|masthead)(?:$|[^a-z])", re.I)
 #: A whole class, id or role that names the article; on such elements only a whole one of the words above excludes.
 _NAMED_ARTICLE = frozenset("article post entry story content main".split())
@@ -55,36 +59,51 @@ class Node(NamedTuple):
     path: str  # tag.class steps from the root, digits generalised
     parent: int  # the node around it
     excluded: bool  # it or a node around it is not part of an article
+    doubtful: int  # the nearest node, itself included, that is part of an article only if it holds most text; else 0
     article: bool  # it or a node around it looks like an article
 
 
 def is_other(tag: str, marks: str) -> bool:
     """Whether the class, id and role of an element mark something other than the article."""
-    if tag in ("html", "body") or not _OTHER.search(marks):
+    if tag in ("html", "body") or not (_OTHER.search(marks) or _COMMENTS.search(marks)):
         return False
     names = marks.lower().split()
     if tag in ("article", "main") or not _NAMED_ARTICLE.isdisjoint(names):
-        return any(name.isalpha() and _OTHER.fullmatch(name) for name in names)
+        return any(name.isalpha() and (_OTHER.fullmatch(name) or _COMMENTS.fullmatch(name)) for name in names)
     return True
 
 
+def marks_of(named: dict[str, str]) -> str:
+    """The class, id and role of an element."""
+    return " ".join(named[k] for k in ("class", "id", "role") if k in named)
+
+
 def blocks_of(html: str, marked: bool = False) -> tuple[list[Node], list[tuple[int, str, int]]]:
     """Elements of a page, and its text blocks as (node, text, characters in links).
 
-    ``marked`` includes elements whose class, id or role marks something other than the article.
+    A form, or an element marked both as article and as something else, counts
+    only if it holds most of the text. ``marked`` includes all elements whose
+    class, id or role marks something other than the article.
     """
-    nodes, stack, open_tags = [Node("", "", -1, False, False)], [0], defaultdict(int)
-    blocks, parts, linked = [], [], 0
+    nodes, stack, open_tags = [Node("", "", -1, False, 0, False)], [0], defaultdict(int)
+    blocks, parts, linked, owner = [], [], 0, 0
 
     def flush() -> None:
         nonlocal linked
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                blocks.append((stack[-1], text, min(linked, len(text))))
+                blocks.append((owner, text, min(linked, len(text))))
             parts.clear()
         linked = 0
 
+    def add(text: str) -> None:
+        nonlocal linked, owner
+        if text and not nodes[stack[-1]].excluded:
+            owner = owner if parts else stack[-1]
+            parts.append(text)
+            linked += len(text) if in_link else 0
+
     def pop(tag: str) -> None:
         while stack[-1]:
             gone = nodes[stack.pop()].tag
@@ -94,47 +113,67 @@ def blocks_of(html: str, marked: bool = False) -> tuple[list[Node], list[tuple[i
 
     in_link, at = False, 0
     for token in _TOKEN.finditer(html):
-        text, at = html[at:token.start()], token.end()
-        if text and not nodes[stack[-1]].excluded:
-            parts.append(text)
-            linked += len(text) if in_link else 0
+        add(html[at:token.start()])
+        at = token.end()
         tag = token["tag"]
         if tag is None:
             continue
         tag, attributes = tag.lower(), token["attributes"]
-        if tag in _INLINE and not (attributes and not token["close"] and _OTHER.search(attributes)) and not open_tags[tag]:
+        named = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes and not token["close"] else {}
+        marks = marks_of(named)
+        other = bool(marks) and not marked and is_other(tag, marks)
+        inline = tag in _INLINE
+        if inline and not other and not open_tags[tag]:
             in_link = not token["close"] if tag == "a" else in_link
             continue
-        if tag not in _INLINE:
+        if not inline:
             flush()
         if token["close"]:
             if open_tags[tag]:
-                flush()
                 pop(tag)
             continue
         if tag in _VOID:
             continue
-        if tag not in _INLINE and open_tags["p"]:
+        if not inline and open_tags["p"]:
             pop("p")  # a new block ends a paragraph
         if tag in ("li", "td", "th", "tr", "dt", "dd", "option") and nodes[stack[-1]].tag == tag:
             pop(tag)
         around = nodes[stack[-1]]
-        named = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(attributes)} if attributes else {}
-        marks = " ".join(named.get(k, "") for k in ("class", "id", "role"))
-        article = around.article or tag in ("article", "main") or bool(marks and _ARTICLE.search(marks))
-        excluded = (around.excluded or tag in _EXCLUDED or bool(marks and not marked and is_other(tag, marks))
+        named_article = bool(marks and _ARTICLE.search(marks))
+        article = around.article or tag in ("article", "main") or named_article
+        doubtful = tag == "form" and not other or other and not inline and named_article and not _COMMENTS.search(marks)
+        excluded = (around.excluded or tag in _EXCLUDED or other and not doubtful
                     or not around.article and (tag == "header" or bool(marks and _HEADER.search(marks))))
-        if excluded and not around.excluded:
-            flush()
         step = tag + "".join("." + c for c in sorted(re.sub("[0-9]+", "#", named.get("class", "")).lower().split())[:2])
-        path = f"{around.path}>{step}"[-PATH_CHARS:] if tag in _CONTAINERS else around.path
-        nodes.append(Node(tag, path, stack[-1], excluded, article))
+        path = f"{around.path}>{step}" if tag in _CONTAINERS else around.path
+        if len(path) > PATH_CHARS:
+            path = hashlib.sha256(path.encode("utf-8", "replace")).hexdigest()
+        nodes.append(Node(tag, path, stack[-1], excluded, len(nodes) if doubtful else around.doubtful, article))
         stack.append(len(nodes) - 1)
         open_tags[tag] += 1
-    if at < len(html) and not nodes[stack[-1]].excluded:
-        parts.append(html[at:])
+    add(html[at:])
     flush()
-    return nodes, blocks
+    return nodes, without_minor_parts(nodes, blocks)
+
+
+def without_minor_parts(nodes: list[Node], blocks: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
+    """The blocks outside doubtful elements, and those in doubtful ones with more unlinked text than is kept elsewhere."""
+    direct: dict[int, int] = defaultdict(int)
+    for node, text, links in blocks:
+        direct[nodes[node].doubtful] += len(text) - links
+    if not direct.keys() - {0}:
+        return blocks
+    whole: dict[int, int] = defaultdict(int)
+    for k, size in direct.items():
+        while k:
+            whole[k] += size
+            k = nodes[nodes[k].parent].doubtful
+    kept, size = {0}, direct[0]
+    for k in sorted(whole, key=lambda k: (-whole[k], k)):  # elements before those inside them
+        if nodes[nodes[k].parent].doubtful in kept and whole[k] > size:
+            kept.add(k)
+            size += direct[k]
+    return [block for block in blocks if nodes[block[0]].doubtful in kept]
 
 
 def container_scores(nodes: list[Node], blocks: list[tuple[int, str, int]]) -> dict[int, float]:

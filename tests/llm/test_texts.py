@@ -110,3 +110,26 @@ def test_damaged_archives_keep_later_records():
         found = list(salvage(bytes(data) + b"rest"))
         assert [f.headers.get("warc-record-id") for f in found] == ["<urn:page:0>", None, "<urn:page:2>", "<urn:page:3>", None]
         assert found[1][:2] == (len(parts[0]), len(parts[0]) + len(parts[1])) and found[4].end == len(data) + 4
+
+
+def test_main_text_of_unusual_pages():
+    # Made up for the test: short pages, each with one uncommon way to lay out its article.
+    story = "<p>The long article text is here, with words.</p>"
+    plain = "The long article text is here, with words."
+    pages = {
+        f"<article>{story}<figure><table><tr><td>1</td><td>2</td></tr></table><figcaption>Sizes</figcaption></figure></article>": f"{plain} 1 2 Sizes",
+        f"<form id='page'><nav>Menu</nav><div id='content'>{story}</div></form><p>(c) 2020</p>": plain,
+        f"<div class='elementor-widget-theme-post-content'>{story}</div><p>Other text</p>": plain,
+        "<p>Before <img alt=\"a < b\" src='x'> after <a title='x <b>y</b>' href='u'>link</a>.</p>": "Before after link.",
+        "<p class=\"open>First words <a href=\"x\">link</a> last.</p>": "First words link last.",
+        f"<article>{story}<ol class='commentlist'><li>{plain} {plain}</li></ol></article>": plain,
+        "<p>See <a href='/search'>this page</a>, then<span class='ad'>Buy <b>now</b></span> go.</p>": "See this page, then go.",
+        f"<article>{story}<form>Your mail <input name='q'></form>{story}</article>": f"{plain} {plain}",
+    }
+    assert {html: text_at(f"<body>{html}</body>", []) for html in pages} == pages
+
+
+def test_long_paths_differ_in_their_first_steps():
+    deep = "".join(f"<div class='level-{'x' * 40}-{c}'>" for c in "abcdefghijklmno")
+    first, second = (best_path(f"<div class='{c}'>{deep}<p>Some words of text.</p>")[0] for c in ("left", "right"))
+    assert first != second and max(len(first), len(second)) <= 400
