@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratecraft.functions.places import place_keys, tidy_spaces
+
 RESTAURANT_CATEGORY = "Restaurants"
 
 
@@ -132,3 +134,31 @@ def category_share(business: DataFrame, review: DataFrame) -> DataFrame:
                 F.countDistinct("review_id").cast("bigint").alias("total")))
     both = biz_row.unionByName(rev)
     return both.withColumn("share", F.try_divide(F.col("matching").cast("double"), F.col("total")))
+
+
+def unified_cities(business: DataFrame, review: DataFrame) -> DataFrame:
+    """``(city, unified_city, businesses, restaurant_reviews)`` for every spelling of a city, blank ones left out.
+
+    Spellings that differ only in case, accents and white space are one city. It
+    takes the spelling that most businesses use (ties: the lowest by code point).
+    Businesses are counted per spelling first, so names are compared once each.
+    """
+    named = business.where(tidy_spaces("city") != "")
+    spellings = named.groupBy("city").agg(F.countDistinct("business_id").cast("bigint").alias("businesses"))
+    spellings = spellings.withColumn("_key", place_keys("city"))
+    chosen = spellings.groupBy("_key").agg(F.min(F.struct(-F.col("businesses"), "city"))["city"].alias("_chosen"))
+    return (spellings.join(chosen, "_key").join(city_review_counts(review, named), "city", "left")
+            .select("city", tidy_spaces("_chosen").alias("unified_city"), "businesses",
+                    F.coalesce("reviews", F.lit(0)).cast("bigint").alias("restaurant_reviews")))
+
+
+def business_ratings(reviews: DataFrame) -> DataFrame:
+    """``(business_id, stars, review_count)`` of each reviewed business, from one row per review.
+
+    ``stars`` is the mean rounded to the nearest half, exact halfway cases
+    upwards. It is worked out in whole numbers, so no mean just below or at the
+    middle is misjudged. Reviews without 1 to 5 stars do not count.
+    """
+    counted = (reviews.where(F.col("stars").between(1, 5) & F.col("business_id").isNotNull()).groupBy("business_id")
+               .agg(F.sum("stars").alias("_sum"), F.count("*").cast("bigint").alias("review_count")))
+    return counted.select("business_id", (F.expr("(4 * _sum + review_count) div (2 * review_count)") / 2).alias("stars"), "review_count")

@@ -15,6 +15,7 @@ from ratecraft.operators import corpus as C
 from ratecraft.operators import grouped as G
 from ratecraft.operators import naive_bayes as NB
 from ratecraft.operators.evaluation import accuracy, rank_models
+from ratecraft.operators.held_out import held_out_predictions, held_out_scores
 from ratecraft.plans import knn as KP
 from ratecraft.plans import logistic as LP
 from ratecraft.plans import naive_bayes as NP
@@ -77,6 +78,19 @@ def rating_confusion_report(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("share", share)
 
 
+def flag_mismatched_stars(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews rated bad whose text reads as good, or the reverse, judged by models that never saw them.
+
+    Reviews are dealt into five folds by the hash of their id. ``margin`` is how
+    far the log10 score of the predicted rating lies above that of the given one.
+    """
+    corpus = labelled_corpus(spark, folder).where("label3 is not null")
+    rows = corpus.select("review_id", "clean_text", F.col("label3").alias("label"), F.floor(F.col("u") * 5).cast("int").alias("fold"))
+    found = held_out_predictions(held_out_scores(rows, [1, 2, 3])).where("abs(predicted - own_label) = 2")
+    return found.join(corpus.select("review_id", "stars"), "review_id").select(
+        "review_id", "stars", F.col("own_label").alias("label3"), "predicted", "margin")
+
+
 def _standard_accuracy(corpus: DataFrame) -> DataFrame:
     """Naive Bayes accuracy (standard formula, smoothing 1) of one labelled corpus on its 0.8 hash split."""
     train, test = NP.split_long(corpus)

@@ -25,6 +25,7 @@ from ratecraft.plans import knn as KP
 from ratecraft.plans import logistic as LP
 from ratecraft.plans.corpus_cache import labelled_corpus
 from ratecraft.plans.naive_bayes import split_long
+from ratecraft.session import materialize
 from ratecraft.sources import feed as FD
 from ratecraft.sources.tables import read_table, stop_words
 
@@ -174,13 +175,25 @@ def knn_rate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("feed_offset", "review_id").join(rated, "feed_offset", "left")
 
 
-def lr_rate_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """Logistic rating of every ratable new delivery with the stored vocabulary and coefficients."""
+def _logistic_ratings(spark: SparkSession, folder: str, cleaned: DataFrame) -> DataFrame:
+    """``(feed_offset, rating)`` of cleaned deliveries by the logistic model of the review table."""
     setup = LP.setup(spark, folder)
     model = LR.fit(setup.train_design, setup.labels, setup.n_features)
-    cleaned = _cleaned(spark, folder)
     feats = FT.transform(setup.tfidf, cleaned, id_col="feed_offset")
     rows = LR.feature_rows(feats, cleaned, id_col="feed_offset")
     pred = LR.predict(LR.margins(model, rows, spark, classes=5, id_col="feed_offset"), id_col="feed_offset")
-    return cleaned.select("feed_offset", "review_id").join(
-        pred.select("feed_offset", F.col("predicted").alias("rating")), "feed_offset", "left")
+    return pred.select("feed_offset", F.col("predicted").alias("rating"))
+
+
+def lr_rate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic rating of every ratable new delivery with the stored vocabulary and coefficients."""
+    cleaned = _cleaned(spark, folder)
+    return cleaned.select("feed_offset", "review_id").join(_logistic_ratings(spark, folder, cleaned), "feed_offset", "left")
+
+
+def fill_missing_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """A rating, by the logistic model, for every new review that has text but no usable stars of its own."""
+    unrated = FD.without_rating(read_table(spark, folder, "review"), FD.parse(read_table(spark, folder, "review_feed")))
+    cleaned = materialize(C.clean_text(unrated, "text", stop_words(spark, folder)).select("feed_offset", "review_id", "clean_text"))
+    return cleaned.select("review_id", "feed_offset").join(_logistic_ratings(spark, folder, cleaned), "feed_offset", "left") \
+        .select("review_id", "feed_offset", "rating")

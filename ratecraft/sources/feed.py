@@ -89,3 +89,30 @@ def append(review: DataFrame, parsed: DataFrame) -> DataFrame:
     old = review.select(F.lit("review").alias("origin"), "review_id", "text", "stars")
     new = ratable(parsed).select(F.lit("feed").alias("origin"), "review_id", "text", "stars")
     return old.unionByName(new)
+
+
+def current_versions(review: DataFrame, parsed: DataFrame) -> DataFrame:
+    """``(review_id, business_id, stars)`` of every review: its latest valid delivery, else its stored row.
+
+    Only these narrow columns are shuffled, once, and combined before that.
+    """
+    version = F.struct("business_id", "stars").alias("_version")
+    stored = review.select("review_id", version, F.struct(F.lit(0).alias("new"), F.lit(None).cast("timestamp").alias("arrived_at"),
+                                                          F.lit(None).cast("long").alias("feed_offset")).alias("_order"))
+    arrived = parsed.where("valid").select("review_id", version, F.struct(F.lit(1).alias("new"), "arrived_at", "feed_offset").alias("_order"))
+    latest = stored.unionByName(arrived).groupBy("review_id").agg(F.max_by("_version", "_order").alias("_version"))
+    return latest.select("review_id", "_version.*")
+
+
+def without_rating(review: DataFrame, parsed: DataFrame) -> DataFrame:
+    """``(review_id, feed_offset, text)`` of reviews that only ever arrived with text but no usable rating.
+
+    The latest such delivery stands for the review. Reviews with a valid
+    delivery, or with 1 to 5 stars in the review table, are left out.
+    """
+    candidate = (F.col("reason") == "bad_stars") & has_visible_text("text")
+    order = F.when(candidate, F.struct("arrived_at", "feed_offset"))
+    per_review = (parsed.where(F.col("valid") | candidate).groupBy("review_id")
+                  .agg(F.max("valid").alias("_rated"), F.max_by(F.struct("feed_offset", "text"), order).alias("_latest")))
+    rated = review.where(F.col("stars").between(1, 5)).select("review_id")
+    return per_review.where("not _rated").select("review_id", "_latest.*").join(rated, "review_id", "left_anti")
