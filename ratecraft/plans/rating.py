@@ -169,7 +169,7 @@ def nb_rate_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def knn_rate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest-neighbour rating of every ratable new delivery against the whole corpus."""
     corpus = labelled_corpus(spark, folder)
-    cleaned = _cleaned(spark, folder)
+    cleaned = materialize(_cleaned(spark, folder))
     queries = cleaned.select(F.col("feed_offset").alias("query_id"), F.col("clean_text").alias("qtext"))
     rated = KP.rate_texts(corpus, queries).withColumnRenamed("query_id", "feed_offset")
     return cleaned.select("feed_offset", "review_id").join(rated, "feed_offset", "left")

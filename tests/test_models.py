@@ -226,3 +226,21 @@ def test_cleaned_city_extracts_equal_the_cleaned_corpus(spark, sf, scratch):
     for city in set(cities.values()):
         written = read_labelled_corpus(spark, f"{out}/clean/city={city}").collect()
         assert sorted((r.text, r.stars) for r in written) == sorted((t, s) for c, s, t in got.values() if c == city)
+
+
+def test_votes_counted_where_neighbours_are_found_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(K, "BLOCK_CHARS", 3000)  # several blocks of queries for a length
+    rnd = random.Random(2)
+    train = [(f"t{i:03d}", "".join(rnd.choice("aé😀 ") for _ in range(rnd.choice([0, 2, 3, 3, 70]))), rnd.choice([None, 1, 2, 5]))
+             for i in range(80)]
+    queries = [(i, "".join(rnd.choice("aé😀 ") for _ in range(rnd.choice([0, 1, 3, 3, 70, 90])))) for i in range(40)]
+    tdf = spark.createDataFrame(train, "train_id string, ttext string, label5 int")
+    ks = [1, 6, 79]
+    rows = K.predictions(spark.createDataFrame(queries, "query_id long, qtext string"), tdf, ks).collect()
+    got = {(r.query_id, r.k): r.label5 for r in rows}
+    assert len(rows) == len(got) == len(queries) * len(ks)
+    for query_id, text in queries:
+        ranked = [label for *_, label in sorted((_dist(text, t), len(t), tid, label or 0) for tid, t, label in train)]
+        for k in ks:
+            votes = [label for label in ranked[:k] if label]
+            assert got[query_id, k] == (max(votes, key=lambda v: (votes.count(v), -votes.index(v))) if votes else None)
