@@ -18,6 +18,18 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_word_pairs_are_counted_without_a_shuffle(reviews):
+    counts = FT.ngram_counts(FT.ngram_terms(reviews, ["the"]))
+    assert "Exchange" not in _plan(counts)
+    assert sorted(map(tuple, counts.collect())) == [("a", "food good", 2), ("a", "good food", 2), ("b", "bad food", 1)]
+
+
+def test_words_are_shuffled_by_word_only(reviews):
+    counts = C.word_counts(reviews)
+    assert _plan(counts).count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, counts.collect())) == [("bad", 1, 1), ("food", 3, 2), ("good", 4, 2)]
+
+
 def test_variants_lie_side_by_side_once_a_review(spark):
     review = spark.createDataFrame([("a", 5, "The mice, running"), ("a", 5, "The mice, running"), ("b", 1, None)],
                                    "review_id string, stars int, text string")
