@@ -35,7 +35,8 @@ def held_out_scores(corpus: DataFrame, labels: list[int], folds: int = 5, id_col
     """
     rows = corpus.select(F.col(id_col).alias("id"), "label", "fold", F.col(text_col).alias("text"))
     tokens = rows.select("id", "label", "fold", F.explode(X.space_tokens("text")).alias("word"))
-    words = tokens.groupBy("word").agg(_grid(labels, folds, F.lit(1)).alias("n"))
+    # Kept, so that its size is known when the tokens are joined: a table that fits is broadcast.
+    words = tokens.groupBy("word").agg(_grid(labels, folds, F.lit(1)).alias("n")).cache()
 
     # One row each: sizes by fold and label.
     known = [F.count_if(F.aggregate(F.col("n")[f], F.lit(0).cast("long"), lambda a, b: a + b) > 0) for f in range(folds)]
@@ -43,11 +44,12 @@ def held_out_scores(corpus: DataFrame, labels: list[int], folds: int = 5, id_col
     size = words.agg(F.array(*known).alias("vocabulary"), F.array(*totals).alias("tokens")).first()
     reviews = rows.agg(_grid(labels, folds, F.lit(1)).alias("rows")).first()["rows"]
 
-    counted = tokens.groupBy("id", "label", "fold", "word").agg(F.count("*").alias("k"))
-    met = counted.join(words, "word").withColumn("n", F.get("n", F.col("fold"))).where(F.exists("n", lambda n: n > 0))
+    # Per word and fold, the logarithms of its counts; null where no other fold holds the word.
+    logs = words.select("word", F.transform("n", lambda n: F.when(F.exists(n, lambda x: x > 0), F.transform(n, lambda x: F.log10(x + 1)))).alias("n"))
+    met = tokens.join(logs, "word").withColumn("n", F.get("n", F.col("fold"))).where(F.col("n").isNotNull())
     sums = met.groupBy("id", "label", "fold").agg(
-        F.sum("k").alias("k"), F.max(F.col("word") != "").alias("known"),
-        *[F.sum(F.col("k") * F.log10(F.col("n")[i] + 1)).alias(f"s{i}") for i in range(len(labels))])
+        F.count("*").alias("k"), F.max(F.col("word") != "").alias("known"),
+        *[F.sum(F.col("n")[i]).alias(f"s{i}") for i in range(len(labels))])
 
     def constants(i: int, value) -> Column:
         return F.get(F.array(*[F.lit(value(f, i)).cast("double") for f in range(folds)]), F.col("fold"))

@@ -30,6 +30,11 @@ def test_words_are_shuffled_by_word_only(reviews):
     assert sorted(map(tuple, counts.collect())) == [("bad", 1, 1), ("food", 3, 2), ("good", 4, 2)]
 
 
+def test_held_out_scores_shuffle_sums_by_review_only(reviews):
+    plan = _plan(held_out_scores(reviews, [1, 5])).split("InMemoryTableScan")[0]
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_variants_lie_side_by_side_once_a_review(spark):
     review = spark.createDataFrame([("a", 5, "The mice, running"), ("a", 5, "The mice, running"), ("b", 1, None)],
                                    "review_id string, stars int, text string")
