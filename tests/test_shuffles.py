@@ -30,6 +30,12 @@ def test_words_are_shuffled_by_word_only(reviews):
     assert sorted(map(tuple, counts.collect())) == [("bad", 1, 1), ("food", 3, 2), ("good", 4, 2)]
 
 
+def test_scores_shuffle_sums_by_review_only(reviews):
+    model = NB.fit(reviews.selectExpr("review_id", "5 AS classes", "label", "clean_text"))
+    plan = _plan(NB.scores(model, reviews)).split("InMemoryTableScan")[0]
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_held_out_scores_shuffle_sums_by_review_only(reviews):
     plan = _plan(held_out_scores(reviews, [1, 5])).split("InMemoryTableScan")[0]
     assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1
