@@ -244,3 +244,25 @@ def test_votes_counted_where_neighbours_are_found_equal_brute_force(spark, monke
         for k in ks:
             votes = [label for label in ranked[:k] if label]
             assert got[query_id, k] == (max(votes, key=lambda v: (votes.count(v), -votes.index(v))) if votes else None)
+
+
+def test_word_pairs_are_counted_before_they_are_shuffled(spark):
+    docs = spark.createDataFrame([("a", "good food good food"), ("b", "good food"), ("c", ""), ("b", "the slow food")],
+                                 "review_id string, clean_text string").coalesce(1)
+    counts = FT.term_frequencies(docs, ["the"], (1, 2))
+    assert "Generate" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, counts.collect())) == [("food", 3, 4), ("food good", 1, 1), ("good", 2, 3), ("good food", 2, 3),
+                                                    ("slow", 1, 1), ("slow food", 1, 1)]
+    model = FT.TfidfModel(spark.createDataFrame([("good food", 1, 1.0), ("slow", 2, 2.0), ("rude", 3, 9.0)], "term string, place int, idf double"),
+                          3, ["the"], (1, 2))
+    # Rows of one id count as one review.
+    got = {r.review_id: (r.places, r.weights) for r in FT.vectors(model, docs).collect()}
+    assert got == {"a": ([1], [1.0]), "b": ([1, 2], pytest.approx([1 / math.sqrt(5), 2 / math.sqrt(5)])), "c": ([], [])}
+
+
+def test_logistic_predictions_equal_the_largest_margins(spark):
+    rows = spark.createDataFrame([(1, [1, 2], [0.6, 0.8]), (2, [], []), (3, [2], [1.0])], "review_id long, places array<int>, weights array<double>")
+    model = LR.LogisticModel([(3, 1), (3, 3), (5, 2), (5, 4)], np.array([[0.5, 1, -3], [0.5, -1, 2], [0, 2, 0], [0, 0, 1]]))
+    got = sorted(map(tuple, LR.predictions(model, rows, ["review_id"]).collect()))
+    assert got == sorted((r.review_id, r.classes, r.predicted) for r in LR.predict(LR.margins(model, rows, spark)).collect())
+    assert "Exchange" not in LR.predictions(model, rows, ["review_id"])._jdf.queryExecution().executedPlan().toString()
