@@ -126,10 +126,7 @@ class RatingModels:
 
     def logistic_rating(self, cleaned: DataFrame) -> DataFrame:
         """``(feed_offset, rating)`` with the stored vocabulary and 5-class coefficients."""
-        feats = FT.transform(self.tfidf, cleaned, id_col="feed_offset")
-        rows = LR.feature_rows(feats, cleaned, id_col="feed_offset")
-        m = LR.margins(self.logistic, rows, self.spark, classes=5, id_col="feed_offset")
-        return LR.predict(m, id_col="feed_offset").select("feed_offset", F.col("predicted").alias("rating"))
+        return _five_class_ratings(self.logistic, self.tfidf, cleaned)
 
     def rate_all(self, cleaned: DataFrame) -> DataFrame:
         """``(feed_offset, review_id, nb_rating, knn_rating, lr_rating)`` for the rows of :meth:`clean`.
@@ -175,14 +172,17 @@ def knn_rate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("feed_offset", "review_id").join(rated, "feed_offset", "left")
 
 
+def _five_class_ratings(model: LR.LogisticModel, tfidf: FT.TfidfModel, cleaned: DataFrame) -> DataFrame:
+    """``(feed_offset, rating)`` of cleaned deliveries by a trained logistic model."""
+    found = LR.predictions(model, FT.vectors(tfidf, cleaned, id_col="feed_offset"), ["feed_offset"])
+    return found.where(F.col("classes") == 5).select("feed_offset", F.col("predicted").alias("rating"))
+
+
 def _logistic_ratings(spark: SparkSession, folder: str, cleaned: DataFrame) -> DataFrame:
     """``(feed_offset, rating)`` of cleaned deliveries by the logistic model of the review table."""
     setup = LP.setup(spark, folder)
     model = LR.fit(setup.train_design, setup.labels, setup.n_features)
-    feats = FT.transform(setup.tfidf, cleaned, id_col="feed_offset")
-    rows = LR.feature_rows(feats, cleaned, id_col="feed_offset")
-    pred = LR.predict(LR.margins(model, rows, spark, classes=5, id_col="feed_offset"), id_col="feed_offset")
-    return pred.select("feed_offset", F.col("predicted").alias("rating"))
+    return _five_class_ratings(model, setup.tfidf, cleaned)
 
 
 def lr_rate_reviews(spark: SparkSession, folder: str) -> DataFrame:
