@@ -266,3 +266,25 @@ def test_logistic_predictions_equal_the_largest_margins(spark):
     got = sorted(map(tuple, LR.predictions(model, rows, ["review_id"]).collect()))
     assert got == sorted((r.review_id, r.classes, r.predicted) for r in LR.predict(LR.margins(model, rows, spark)).collect())
     assert "Exchange" not in LR.predictions(model, rows, ["review_id"])._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("common", [3, 1 << 17])
+def test_naive_bayes_predictions_are_chosen_in_a_documents_own_row(spark, monkeypatch, common):
+    monkeypatch.setattr(NB, "COMMON_WORDS", common)  # 3: most words are rare
+    rows, corpus = _corpus(spark)
+    long = NB.long_labels(corpus)
+    model = NB.fit(long.where("review_id < 'r030'"))
+    test = long.where("review_id >= 'r030'")
+    docs = test.select("review_id", "clean_text").distinct()
+    found = NB.predictions(model, docs, test)
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {(r.review_id, r.classes, r.mode, r.alpha): r.predicted for r in found.collect()}
+    texts = [r for r in rows if r[0] >= "r030"]
+    want = {}
+    for classes in (3, 5):
+        for mode in NB.MODES:
+            for alpha in NB.ALPHAS:
+                scores = _brute_nb([r for r in rows if r[0] < "r030"], texts, classes, mode, alpha)
+                for rid in {rid for rid, _ in scores}:
+                    want[rid, classes, mode, alpha] = max((round(s, 9), -label) for (i, label), s in scores.items() if i == rid)[1] * -1
+    assert got == want
