@@ -25,6 +25,21 @@ def convert_dump(spark: SparkSession, dump: str, schema: T.StructType, path: str
     return parsed.where(F.col("record").isNotNull()).select("record.*")
 
 
+#: Restaurants up to this number, some tens of megabytes, are sent to every task.
+MOST_SENT = 500_000
+
+
+def reviews_of(shops: DataFrame, review: DataFrame, most_sent: int = MOST_SENT) -> DataFrame:
+    """Reviews joined to their restaurants, repeated ones taken once.
+
+    Review texts are never sorted for the join. They are dealt out by review id into as
+    many parts as they are read in, so what a task holds doesn't grow with the table.
+    """
+    joined = review.join(shops.hint("broadcast" if shops.count() <= most_sent else "shuffle_hash"), "business_id")
+    parts = max(review.rdd.getNumPartitions(), int(review.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return joined.repartition(parts, "review_id").dropDuplicates(["review_id"])
+
+
 def import_json_dumps(spark: SparkSession, business_dump: str, review_dump: str, out_dir: str | None = None) -> DataFrame:
     """Reviews of restaurants with their city, from the raw dumps of businesses and reviews.
 
@@ -41,6 +56,4 @@ def import_json_dumps(spark: SparkSession, business_dump: str, review_dump: str,
         "business_id", "city", F.from_json("categories_json", "array<string>").alias("categories"))
     review = read_csv(spark, f"{path}/review/table", FLAT_REVIEW_SCHEMA).select("review_id", "business_id", "stars", "text")
     shops = biz.restaurants(business, ("business_id", "city", "categories"))
-    # Only restaurants' reviews are shuffled to take repeated ones once.
-    return (review.join(shops, "business_id").dropDuplicates(["review_id"])
-            .select("review_id", "business_id", "city", "categories", "stars", "text"))
+    return reviews_of(shops, review).select("review_id", "business_id", "city", "categories", "stars", "text")

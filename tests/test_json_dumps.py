@@ -6,7 +6,9 @@ import gzip
 import json
 import os
 
-from ratecraft.plans.dumps import import_json_dumps
+import pytest
+
+from ratecraft.plans.dumps import import_json_dumps, reviews_of
 from ratecraft.sources.csv_files import read_csv
 from ratecraft.plans.ingest import FLAT_REVIEW_SCHEMA
 
@@ -33,3 +35,15 @@ def test_bad_lines_are_kept_apart_and_values_survive(spark, scratch):
     assert sorted(r.line for r in spark.read.parquet(f"{folder}/out/review/quarantine").collect()) == sorted(bad)
     assert spark.read.parquet(f"{folder}/out/business/quarantine").count() == 0
     assert read_csv(spark, f"{folder}/out/review/table", FLAT_REVIEW_SCHEMA).count() == len(reviews)
+
+
+@pytest.mark.parametrize("most_sent", [0, 10])
+def test_what_a_task_holds_does_not_grow_with_the_reviews(spark, most_sent):
+    shops = spark.createDataFrame([("b1", "X", ["Restaurants"]), ("b2", None, ["Restaurants"])], "business_id string, city string, categories array<string>")
+    review = spark.range(0, 300, 1, 40).selectExpr("concat('r', id div 2) AS review_id", "concat('b', id div 2 % 3) AS business_id",
+                                                   "1 AS stars", "'good' AS text")
+    got = reviews_of(shops, review, most_sent)
+    assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    assert got.rdd.getNumPartitions() == 40  # as many as the reviews are read in
+    assert sorted((r.review_id, r.business_id, r.city) for r in got.collect()) == sorted(
+        (f"r{k}", f"b{k % 3}", "X" if k % 3 == 1 else None) for k in range(150) if k % 3)
