@@ -288,3 +288,23 @@ def test_naive_bayes_predictions_are_chosen_in_a_documents_own_row(spark, monkey
                 for rid in {rid for rid, _ in scores}:
                     want[rid, classes, mode, alpha] = max((round(s, 9), -label) for (i, label), s in scores.items() if i == rid)[1] * -1
     assert got == want
+
+
+def test_training_rows_are_read_once_for_all_steps(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(c, 1 + i % 2, [1 + i % 3], [1.0]) for i in range(20) for c in (3, 5)]
+    schema = "classes int, label int, places array<int>, weights array<double>"
+    design = spark.createDataFrame(rows, schema)
+    labels = [(3, 1), (3, 2), (5, 1), (5, 2)]
+    model = LR.fit(design.mapInArrow(counted, schema), labels, 3, steps=4)
+    assert read.value == len(rows)
+    beta = np.zeros((4, 4))
+    for _ in range(4):
+        beta = beta + LR.RATE * LR.gradient(design, labels, beta, 3)
+    assert model.beta == pytest.approx(beta)
